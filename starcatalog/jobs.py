@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starcatalog.plans import catalog as cat
 from starcatalog.plans import catalog_reports as rep
+from starcatalog.sources import exports as exp
 
 AS_OF_SETTING = "starcatalog.as_of"
 
@@ -249,3 +250,68 @@ def country_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_date_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.attach_date_key(_star(spark, tables_dir))
+
+
+def releases_by_year_and_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return rep.releases_by_year_and_type(star.fato_titulos, star.dim_tipo)
+
+
+def additions_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.additions_by_month(_star(spark, tables_dir).fato_titulos)
+
+
+def genre_country_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.genre_country_matrix(_star(spark, tables_dir))
+
+
+def top_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.top_actors(_star(spark, tables_dir))
+
+
+def top_genres_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.top_genres_per_country(rep.genre_country_matrix(_star(spark, tables_dir)))
+
+
+def catalog_tenure_by_type(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    star = _star(spark, tables_dir, as_of)
+    return rep.catalog_tenure_by_type(star.fato_titulos, star.dim_tipo)
+
+
+def quality_audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = catalog_rows(spark, tables_dir)
+    return rep.quality_audit_report(raw, cat.build_star_schema(raw, resolve_as_of(spark)))
+
+
+# Approximate monitoring figures
+
+
+def approx_dimension_cardinalities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.approx_dimension_cardinalities(_star(spark, tables_dir))
+
+
+def approx_top_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.approx_top_actors(_star(spark, tables_dir))
+
+
+def approx_movie_minutes_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.approx_movie_minutes_quantiles(_clean(spark, tables_dir))
+
+
+# Raw CSV export files
+
+
+def catalog_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "catalog_exports")
+
+
+def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exp.scan_exports(catalog_exports(spark, tables_dir))
+
+
+def export_record_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exp.quarantine_records(catalog_exports(spark, tables_dir))
+
+
+def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exp.file_audit(catalog_exports(spark, tables_dir))

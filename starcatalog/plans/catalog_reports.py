@@ -211,3 +211,167 @@ def attach_date_key(star: StarSchema) -> DataFrame:
     return star.fato_titulos.join(
         star.dim_tempo.select(F.col("data").alias("data_adicao"), "id_tempo"), "data_adicao", "left"
     ).select("show_id", "id_tempo")
+
+
+def releases_by_year_and_type(fact: DataFrame, dim_tipo: DataFrame) -> DataFrame:
+    """Titles per (release year, type). The fact is reduced to (year, type key) counts before
+    the tiny type dimension is joined, so the join never sees title rows."""
+    per_key = (
+        fact.where(F.col("release_year").isNotNull() & F.col("id_tipo").isNotNull())
+        .groupBy("release_year", "id_tipo")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return per_key.join(dim_tipo, "id_tipo").select(
+        F.col("release_year").cast("long"), "type", F.col("n").cast("long")
+    )
+
+
+def additions_by_month(fact: DataFrame) -> DataFrame:
+    """Titles added per calendar month and the running total up to each month.
+
+    The running sum is a window over the per-month counts, a calendar-bounded table (twelve
+    rows per year), never over titles.
+    """
+    per_month = (
+        fact.where(F.col("ano_adicao").isNotNull())
+        .groupBy("ano_adicao", "mes_adicao", "nome_mes")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    running = Window.orderBy("ano_adicao", "mes_adicao").rowsBetween(Window.unboundedPreceding, 0)
+    return per_month.select(
+        F.col("ano_adicao").cast("long"),
+        F.col("mes_adicao").cast("long"),
+        "nome_mes",
+        F.col("n").cast("long"),
+        F.sum("n").over(running).cast("long").alias("cumulative"),
+    )
+
+
+def genre_country_matrix(star: StarSchema) -> DataFrame:
+    """Distinct titles per (genre, country) pair that occur together on a title.
+
+    Each bridge is first reduced to distinct (show_id, key) pairs; their join on show_id pairs
+    a title's own genres with its own countries only (show_id is unique among kept titles), so
+    the result grows with the cells' token counts, never as a product of groups.
+    """
+    genres = star.fato_titulo_genero.where(F.col("show_id").isNotNull()).distinct()
+    countries = star.fato_titulo_pais.where(F.col("show_id").isNotNull()).distinct()
+    pairs = genres.join(countries, "show_id").groupBy("id_genero", "id_pais").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        pairs.join(star.dim_genero, "id_genero")
+        .join(star.dim_pais, "id_pais")
+        .select("genero", "pais", F.col("n").cast("long"))
+    )
+
+
+def top_actors(star: StarSchema) -> DataFrame:
+    """Ten actors with the most bridge rows; every token has a member, so mentions count."""
+    return top_k(mention_counts(star.cast_mentions, "ator"), "ator")
+
+
+def top_genres_per_country(matrix: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` genres with the most titles in each country. The window partitions by
+    country over the pair counts, so a partition holds at most one row per genre."""
+    ranked = matrix.withColumn(
+        "rank",
+        F.row_number().over(Window.partitionBy("pais").orderBy(F.col("n").desc(), F.col("genero").asc())),
+    )
+    return ranked.where(F.col("rank") <= k).select("pais", F.col("rank").cast("long"), "genero", "n")
+
+
+def catalog_tenure_by_type(fact: DataFrame, dim_tipo: DataFrame) -> DataFrame:
+    """Count, shortest, longest and mean catalog tenure in days per content type."""
+    days = F.col("dias_no_catalogo")
+    per_key = fact.where(F.col("id_tipo").isNotNull()).groupBy("id_tipo").agg(
+        F.count(days).alias("n_dated"), F.min(days).alias("min_days"),
+        F.max(days).alias("max_days"), F.avg(days).alias("mean_days"),
+    )
+    return dim_tipo.join(per_key, "id_tipo", "left").select(
+        "type",
+        F.coalesce(F.col("n_dated"), F.lit(0)).cast("long").alias("n_dated"),
+        F.col("min_days").cast("long"),
+        F.col("max_days").cast("long"),
+        F.col("mean_days").cast("double"),
+    )
+
+
+def quality_audit_report(raw: DataFrame, star: StarSchema) -> DataFrame:
+    """Named load metrics. Each group of figures is one aggregate over its table; the one-row
+    results are crossed (a product of single rows) and turned into (metric, value) rows."""
+    keys = dedup_audit(raw).select(
+        (F.col("removed") + F.col("remaining")).alias("raw_rows"),
+        F.col("removed").alias("duplicates_removed"),
+        F.col("remaining").alias("kept_titles"),
+    )
+    d = F.col("date_added_clean")
+    clean = star.clean.agg(
+        F.count(d).alias("dates_parsed"),
+        F.count_if(d.isNull()).alias("dates_invalid"),
+        F.count_if((F.col("type") == MOVIE) & F.col("duracao_minutos").isNotNull()).alias("movies_with_minutes"),
+        F.count_if((F.col("type") == TV_SHOW) & F.col("numero_temporadas").isNotNull()).alias("shows_with_seasons"),
+        F.count_if(F.col("type").isNull()).alias("null_type"),
+        F.count_if(F.col("listed_in").isNull()).alias("null_listed_in"),
+    )
+    wide = (
+        keys.crossJoin(clean)
+        .crossJoin(_one_count(star.fato_titulo_genero, "genre_mentions"))
+        .crossJoin(_one_count(star.fato_titulo_pais, "country_mentions"))
+        .crossJoin(_one_count(star.fato_titulo_elenco, "cast_mentions"))
+    )
+    wide = wide.select(*[F.col(c).cast("long") for c in wide.columns])
+    return wide.unpivot([], wide.columns, "metric", "value")
+
+
+# Relative standard deviation of the distinct-count sketch: 1%, so a 5% error is five sigma.
+DISTINCT_RSD = 0.01
+# Items the frequent-items sketch tracks; its count error stays below 3.5 / (2 ** 14) of all
+# mentions, well inside 0.001 of them.
+TOP_ITEMS_TRACKED = 10000
+# Rank accuracy of the quantile sketch: relative rank error 1 / 10000.
+QUANTILE_ACCURACY = 10000
+MINUTE_QUANTILES = [0.25, 0.5, 0.75, 0.9]
+
+
+def approx_dimension_cardinalities(star: StarSchema) -> DataFrame:
+    """Estimated distinct genres, countries and actors from the mention tokens, one
+    HyperLogLog++ sketch per dimension merged across partitions."""
+    parts = [
+        mentions.agg(F.approx_count_distinct(value, rsd=DISTINCT_RSD).cast("double").alias("members_estimate"))
+        .select(F.lit(name).alias("dimension"), "members_estimate")
+        for name, mentions, value in (
+            ("dim_genero", star.genre_mentions, "genero"),
+            ("dim_pais", star.country_mentions, "pais"),
+            ("dim_elenco", star.cast_mentions, "ator"),
+        )
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def approx_top_actors(star: StarSchema, k: int = 10) -> DataFrame:
+    """Estimated ``k`` most mentioned actors from a mergeable frequent-items sketch.
+
+    Each partition builds a bounded sketch and the sketches merge in one small final step;
+    no shuffle of mentions by actor takes place.
+    """
+    top = star.cast_mentions.agg(
+        F.expr(f"approx_top_k(ator, {int(k)}, {TOP_ITEMS_TRACKED})").alias("_top")
+    )
+    return top.select(F.inline("_top")).select(
+        F.col("item").alias("ator"), F.col("count").cast("long").alias("n_estimate")
+    )
+
+
+def approx_movie_minutes_quantiles(clean: DataFrame) -> DataFrame:
+    """Quartiles and the 90th percentile of film length from a mergeable quantile sketch;
+    each returned value is one of the data values."""
+    minutes = clean.where((F.col("type") == MOVIE) & F.col("duracao_minutos").isNotNull())
+    q = minutes.agg(
+        F.percentile_approx("duracao_minutos", MINUTE_QUANTILES, QUANTILE_ACCURACY).alias("_v"),
+        F.count(F.lit(1)).alias("_m"),
+    )
+    qs = F.array(*[F.lit(x) for x in MINUTE_QUANTILES])
+    return (
+        q.where(F.col("_m") > 0)
+        .select(F.inline(F.arrays_zip(qs.alias("q"), F.col("_v").alias("minutes"))))
+        .select(F.col("q").cast("double"), F.col("minutes").cast("long"))
+    )

@@ -134,6 +134,14 @@ def _q(body: str) -> str:
 
 _B = "CAST({} AS BIGINT)".format
 
+# Distinct titles per (genre, country) pair of one title's own genres and countries.
+GENRE_COUNTRY_PAIRS = (
+    "SELECT dg.genero, dp.pais, CAST(count(DISTINCT g.show_id) AS BIGINT) AS n "
+    "FROM fato_titulo_genero g JOIN fato_titulo_pais p ON g.show_id = p.show_id "
+    "JOIN dim_genero dg ON g.id_genero = dg.id_genero JOIN dim_pais dp ON p.id_pais = dp.id_pais "
+    "WHERE g.show_id IS NOT NULL GROUP BY dg.genero, dp.pais"
+)
+
 CATALOG_SQL = {
     "dedup_keep_first": _q("SELECT * FROM kept"),
     "fill_defaults": _q("SELECT row_pos, show_id, director, \"cast\", country, date_added, rating, duration, description FROM filled"),
@@ -263,6 +271,50 @@ CATALOG_SQL = {
     "attach_date_key": _q(
         "SELECT f.show_id, t.id_tempo FROM fato_titulos f LEFT JOIN dim_tempo t ON f.data_adicao = t.data"
     ),
+    "releases_by_year_and_type": _q(
+        "SELECT f.release_year, d.type, CAST(count(*) AS BIGINT) AS n FROM fato_titulos f JOIN dim_tipo d USING (id_tipo) "
+        "WHERE f.release_year IS NOT NULL GROUP BY f.release_year, d.type"
+    ),
+    "additions_by_month": _q(
+        "SELECT ano_adicao, mes_adicao, nome_mes, n, CAST(sum(n) OVER (ORDER BY ano_adicao, mes_adicao) AS BIGINT) AS cumulative "
+        "FROM (SELECT ano_adicao, mes_adicao, any_value(nome_mes) AS nome_mes, CAST(count(*) AS BIGINT) AS n "
+        "FROM fato_titulos WHERE ano_adicao IS NOT NULL GROUP BY ano_adicao, mes_adicao)"
+    ),
+    "genre_country_matrix": _q(GENRE_COUNTRY_PAIRS),
+    "top_actors": _q(
+        "SELECT CAST(row_number() OVER (ORDER BY n DESC, ator) AS BIGINT) AS rank, ator, n FROM ("
+        "SELECT d.ator, CAST(count(*) AS BIGINT) AS n FROM fato_titulo_elenco b JOIN dim_elenco d USING (id_ator) "
+        "GROUP BY d.ator) ORDER BY n DESC, ator LIMIT 10"
+    ),
+    "top_genres_per_country": _q(
+        "SELECT pais, rank, genero, n FROM (SELECT pais, genero, n, "
+        "CAST(row_number() OVER (PARTITION BY pais ORDER BY n DESC, genero) AS BIGINT) AS rank "
+        "FROM (" + GENRE_COUNTRY_PAIRS + ")) WHERE rank <= 3"
+    ),
+    "catalog_tenure_by_type": _q(
+        "SELECT d.type, CAST(count(f.dias_no_catalogo) AS BIGINT) AS n_dated, CAST(min(f.dias_no_catalogo) AS BIGINT) AS min_days, "
+        "CAST(max(f.dias_no_catalogo) AS BIGINT) AS max_days, avg(f.dias_no_catalogo) AS mean_days "
+        "FROM dim_tipo d LEFT JOIN fato_titulos f USING (id_tipo) GROUP BY d.type"
+    ),
+    "quality_audit_report": _q(
+        " UNION ALL ".join(
+            f"SELECT '{m}' AS metric, CAST(({v}) AS BIGINT) AS value"
+            for m, v in [
+                ("raw_rows", "SELECT count(*) FROM catalog_rows"),
+                ("duplicates_removed", "SELECT (SELECT count(*) FROM catalog_rows) - count(*) FROM kept"),
+                ("kept_titles", "SELECT count(*) FROM kept"),
+                ("dates_parsed", "SELECT count(date_added_clean) FROM clean"),
+                ("dates_invalid", "SELECT count_if(date_added_clean IS NULL) FROM clean"),
+                ("movies_with_minutes", "SELECT count_if(type = 'Movie' AND duracao_minutos IS NOT NULL) FROM clean"),
+                ("shows_with_seasons", "SELECT count_if(type = 'Tv Show' AND numero_temporadas IS NOT NULL) FROM clean"),
+                ("null_type", "SELECT count_if(type IS NULL) FROM kept"),
+                ("null_listed_in", "SELECT count_if(listed_in IS NULL) FROM kept"),
+                ("genre_mentions", "SELECT count(*) FROM fato_titulo_genero"),
+                ("country_mentions", "SELECT count(*) FROM fato_titulo_pais"),
+                ("cast_mentions", "SELECT count(*) FROM fato_titulo_elenco"),
+            ]
+        )
+    ),
 }
 
 
