@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcatalog.plans import catalog as cat
+from starcatalog.plans import changes as chg
 from starcatalog.plans import catalog_reports as rep
 from starcatalog.sources import exports as exp
 
@@ -315,3 +316,29 @@ def export_record_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exp.file_audit(catalog_exports(spark, tables_dir))
+
+
+# Change feed
+
+SNAPSHOT_SETTING = "starcatalog.snapshot_at"
+# Moment of the catalog snapshot when none is given: the middle of the feed's half year.
+DEFAULT_SNAPSHOT_AT = "2025-04-01T00:00:00+00:00"
+
+
+def catalog_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "catalog_changes")
+
+
+def change_feed_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return chg.change_feed_audit(catalog_changes(spark, tables_dir))
+
+
+def catalog_change_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return chg.upsert_changes(catalog_rows(spark, tables_dir), catalog_changes(spark, tables_dir))
+
+
+def catalog_snapshot_at(spark: SparkSession, tables_dir: str, at=None) -> DataFrame:
+    """The current titles at ``at``; else the ``starcatalog.snapshot_at`` setting, else the
+    default moment."""
+    at = at or spark.conf.get(SNAPSHOT_SETTING, None) or DEFAULT_SNAPSHOT_AT
+    return chg.snapshot_at(catalog_rows(spark, tables_dir), catalog_changes(spark, tables_dir), at)
