@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from starcatalog.plans import catalog as cat
 from starcatalog.plans import changes as chg
 from starcatalog.plans import catalog_reports as rep
+from starcatalog.plans import load
 from starcatalog.sources import exports as exp
+from starcatalog.sources.csv_tables import read_csv_table, write_csv_table
+from starcatalog.workspace import run_dir
 
 AS_OF_SETTING = "starcatalog.as_of"
 
@@ -342,3 +345,37 @@ def catalog_snapshot_at(spark: SparkSession, tables_dir: str, at=None) -> DataFr
     default moment."""
     at = at or spark.conf.get(SNAPSHOT_SETTING, None) or DEFAULT_SNAPSHOT_AT
     return chg.snapshot_at(catalog_rows(spark, tables_dir), catalog_changes(spark, tables_dir), at)
+
+
+# Sinks
+
+OUTPUT_SETTING = "starcatalog.output_dir"
+DATABASE_SETTING = "starcatalog.database"
+DEFAULT_DATABASE = "starcatalog"
+
+
+def _output_dir(spark: SparkSession, name: str, given: str | None) -> str:
+    if given:
+        return given
+    base = spark.conf.get(OUTPUT_SETTING, None)
+    return f"{base.rstrip('/')}/{name}" if base else run_dir(spark, name)
+
+
+def csv_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write dim_pais as a headed CSV folder and return it as read back from the folder."""
+    target = _output_dir(spark, "dim_pais_csv", out_dir)
+    dim = _star(spark, tables_dir).dim_pais
+    write_csv_table(dim, target)
+    return read_csv_table(spark, target, dim.schema)
+
+
+def catalog_etl_full_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
+    """Full refresh from the CSV export files to nine headed CSV table folders."""
+    target = _output_dir(spark, "catalog_etl", out_dir)
+    return load.full_refresh(spark, catalog_exports(spark, tables_dir), target, resolve_as_of(spark, as_of))
+
+
+def star_schema_table_load(spark: SparkSession, tables_dir: str, database: str | None = None, as_of=None) -> DataFrame:
+    """Store the nine star-schema tables of the raw catalog as managed tables."""
+    db = database or spark.conf.get(DATABASE_SETTING, None) or DEFAULT_DATABASE
+    return load.load_tables(spark, _star(spark, tables_dir, as_of), db)
