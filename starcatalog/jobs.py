@@ -21,6 +21,11 @@ from starcatalog.plans import catalog_reports as rep
 from starcatalog.plans import load
 from starcatalog.sources import exports as exp
 from starcatalog.sources.csv_tables import read_csv_table, write_csv_table
+from starcatalog.streaming import changes as st_changes
+from starcatalog.streaming import exports as st_exports
+from starcatalog.streaming import titles as st_titles
+from starcatalog.streaming.sinks import current_values
+from starcatalog.streaming.sources import stream_table
 from starcatalog.workspace import run_dir
 
 AS_OF_SETTING = "starcatalog.as_of"
@@ -379,3 +384,39 @@ def star_schema_table_load(spark: SparkSession, tables_dir: str, database: str |
     """Store the nine star-schema tables of the raw catalog as managed tables."""
     db = database or spark.conf.get(DATABASE_SETTING, None) or DEFAULT_DATABASE
     return load.load_tables(spark, _star(spark, tables_dir, as_of), db)
+
+
+# Streams. Each job consumes its whole input (available-now trigger) into a table folder
+# with its own checkpoint, then returns the table as stored. Given the same folder again, a
+# job resumes from its checkpoint and consumes only what landed since.
+
+
+def stream_dedup_titles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    root = _output_dir(spark, "stream_dedup_titles", out_dir).rstrip("/")
+    st_titles.start_dedup(stream_table(spark, tables_dir, "catalog_rows"), f"{root}/titles", f"{root}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/titles").select(*cat.RAW_COLUMNS)
+
+
+def stream_genre_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    root = _output_dir(spark, "stream_genre_counts", out_dir).rstrip("/")
+    st_titles.start_genre_counts(
+        stream_table(spark, tables_dir, "catalog_rows"), f"{root}/counts", f"{root}/_checkpoint"
+    ).awaitTermination()
+    return current_values(spark, f"{root}/counts", ["genero"], "genero string, n long, _batch_id long")
+
+
+def catalog_change_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    root = _output_dir(spark, "catalog_change_stream", out_dir).rstrip("/")
+    st_changes.initial_load(spark, cat.kept_titles(catalog_rows(spark, tables_dir)), root)
+    st_changes.start(stream_table(spark, tables_dir, "catalog_changes"), root).awaitTermination()
+    return st_changes.current_titles(spark, root)
+
+
+def export_file_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    root = _output_dir(spark, "export_file_stream_ingest", out_dir).rstrip("/")
+    queries = st_exports.start(
+        stream_table(spark, tables_dir, "catalog_exports"), f"{root}/raw", f"{root}/quarantine", f"{root}/_checkpoint"
+    )
+    for q in queries:
+        q.awaitTermination()
+    return spark.read.parquet(f"{root}/raw").select(*exp.SCAN_COLUMNS)
