@@ -21,6 +21,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("starcatalog-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
@@ -41,3 +42,8 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def scratch_dir():
     return tempfile.mkdtemp(prefix="starcatalog-run-")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_dir(), "odd")
