@@ -13,15 +13,18 @@ from starcatalog.functions.text import strip_ws, title_case, upper_case
 def keep_first(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """Keep, per value of ``key``, the row with the smallest ``order_col``; columns unchanged.
 
-    Null keys form one group, as in a pandas ``drop_duplicates``. The minimum of a struct led by
-    the (unique) order column picks the whole first row. It is an aggregate, not a window: the
-    map-side partial aggregate collapses the copies of a hot key inside each input partition
-    before the shuffle, so a key holding a large share of the rows never lands whole in one task.
+    ``order_col`` must be unique (a record position). Null keys form one group, as in a pandas
+    ``drop_duplicates``. Two steps:
+
+    1. the first position per key, a hash aggregate over the two columns only (the scan reads
+       nothing else) whose map-side partial aggregate collapses the copies of a hot key before
+       the shuffle, so a key holding a large share of the rows never lands whole in one task;
+    2. a semi-join of the rows with those positions on the unique position, a key without
+       skew. The planner broadcasts the positions only while their measured size is below
+       ``spark.sql.autoBroadcastJoinThreshold``; beyond it the join is a sort-merge join.
     """
-    cols = df.columns
-    others = [c for c in cols if c != order_col]
-    first = F.min(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_first")
-    return df.groupBy(key).agg(first).select(*[F.col("_first")[c].alias(c) for c in cols])
+    first = df.groupBy(key).agg(F.min(order_col).alias(order_col)).select(order_col)
+    return df.join(first, order_col, "left_semi").select(*df.columns)
 
 
 def fill_nulls(df: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
