@@ -26,7 +26,7 @@ from starcatalog.streaming import exports as st_exports
 from starcatalog.streaming import titles as st_titles
 from starcatalog.streaming.sinks import current_values
 from starcatalog.streaming.sources import stream_table
-from starcatalog.workspace import run_dir
+from starcatalog.workspace import run_dir, shared_dir
 
 AS_OF_SETTING = "starcatalog.as_of"
 
@@ -282,6 +282,10 @@ def top_genres_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.top_genres_per_country(rep.genre_country_matrix(_star(spark, tables_dir)))
 
 
+def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.rating_distribution(_clean(spark, tables_dir))
+
+
 def catalog_tenure_by_type(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     star = _star(spark, tables_dir, as_of)
     return rep.catalog_tenure_by_type(star.fato_titulos, star.dim_tipo)
@@ -383,7 +387,10 @@ def catalog_etl_full_refresh(spark: SparkSession, tables_dir: str, out_dir: str
 def star_schema_table_load(spark: SparkSession, tables_dir: str, database: str | None = None, as_of=None) -> DataFrame:
     """Store the nine star-schema tables of the raw catalog as managed tables."""
     db = database or spark.conf.get(DATABASE_SETTING, None) or DEFAULT_DATABASE
-    return load.load_tables(spark, _star(spark, tables_dir, as_of), db)
+    shared_dir(spark)
+    # Nine tables read the cleaned titles: checkpoint them once to the shared folder.
+    clean = cat.clean_titles(catalog_rows(spark, tables_dir), resolve_as_of(spark, as_of)).checkpoint()
+    return load.load_tables(spark, cat.star_from_clean(clean), db)
 
 
 # Streams. Each job consumes its whole input (available-now trigger) into a table folder

@@ -279,6 +279,12 @@ def top_genres_per_country(matrix: DataFrame, k: int = 3) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("pais", F.col("rank").cast("long"), "genero", "n")
 
 
+def rating_distribution(clean: DataFrame) -> DataFrame:
+    """Titles per cleaned age rating and content type (the unknown placeholder included, as
+    the load fills it), for the age-rating mix of films and series."""
+    return clean.groupBy("rating", "type").agg(F.count(F.lit(1)).cast("long").alias("n"))
+
+
 def catalog_tenure_by_type(fact: DataFrame, dim_tipo: DataFrame) -> DataFrame:
     """Count, shortest, longest and mean catalog tenure in days per content type."""
     days = F.col("dias_no_catalogo")

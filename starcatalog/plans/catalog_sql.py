@@ -291,6 +291,7 @@ CATALOG_SQL = {
         "CAST(row_number() OVER (PARTITION BY pais ORDER BY n DESC, genero) AS BIGINT) AS rank "
         "FROM (" + GENRE_COUNTRY_PAIRS + ")) WHERE rank <= 3"
     ),
+    "rating_distribution": _q("SELECT rating, type, CAST(count(*) AS BIGINT) AS n FROM clean GROUP BY rating, type"),
     "catalog_tenure_by_type": _q(
         "SELECT d.type, CAST(count(f.dias_no_catalogo) AS BIGINT) AS n_dated, CAST(min(f.dias_no_catalogo) AS BIGINT) AS min_days, "
         "CAST(max(f.dias_no_catalogo) AS BIGINT) AS max_days, avg(f.dias_no_catalogo) AS mean_days "
