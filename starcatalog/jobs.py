@@ -19,6 +19,7 @@ from starcatalog.plans import catalog as cat
 from starcatalog.plans import changes as chg
 from starcatalog.plans import catalog_reports as rep
 from starcatalog.plans import load
+from starcatalog.plans import title_table
 from starcatalog.sources import exports as exp
 from starcatalog.sources.csv_tables import read_csv_table, write_csv_table
 from starcatalog.streaming import changes as st_changes
@@ -345,8 +346,13 @@ def change_feed_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chg.change_feed_audit(catalog_changes(spark, tables_dir))
 
 
-def catalog_change_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return chg.upsert_changes(catalog_rows(spark, tables_dir), catalog_changes(spark, tables_dir))
+def catalog_change_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the whole change feed into the current-title table at ``table_dir`` (created
+    from the kept titles when absent) and return the table as stored."""
+    root = _output_dir(spark, "current_titles", table_dir)
+    title_table.initial_load(spark, cat.kept_titles(catalog_rows(spark, tables_dir)), root)
+    title_table.merge_changes(catalog_changes(spark, tables_dir), root)
+    return title_table.current_titles(spark, root)
 
 
 def catalog_snapshot_at(spark: SparkSession, tables_dir: str, at=None) -> DataFrame:
@@ -414,9 +420,9 @@ def stream_genre_counts(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def catalog_change_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     root = _output_dir(spark, "catalog_change_stream", out_dir).rstrip("/")
-    st_changes.initial_load(spark, cat.kept_titles(catalog_rows(spark, tables_dir)), root)
+    title_table.initial_load(spark, cat.kept_titles(catalog_rows(spark, tables_dir)), root)
     st_changes.start(stream_table(spark, tables_dir, "catalog_changes"), root).awaitTermination()
-    return st_changes.current_titles(spark, root)
+    return title_table.current_titles(spark, root)
 
 
 def export_file_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -29,6 +29,13 @@ OTHER = "other"
 VALUE_COLUMNS = [c for c in RECORD_COLUMNS if c != "show_id"]
 CURRENT_COLUMNS = [*RECORD_COLUMNS, "last_change_id"]
 
+# Columns of the change feed.
+CHANGE_SCHEMA = (
+    "change_id long, show_id string, op string, changed_at timestamp, arrived_at timestamp, "
+    "type string, title string, director string, cast string, country string, date_added string, "
+    "release_year long, rating string, duration string, listed_in string, description string"
+)
+
 # Width of the arrival-time buckets that split one title's changes for the late-arrival scan.
 ARRIVAL_BUCKET_MICROS = 86_400_000_000
 

@@ -1,68 +1,36 @@
 """The current-title table kept up to date from the change feed as a stream.
 
-Layout of the table folder:
-
-* ``base``: the kept titles of the raw catalog, written once (the initial load);
-* ``changes``: per micro-batch, the titles whose winning change moved, with that winner;
-* ``_checkpoint``: source offsets and the state store of the stream.
-
 The stream is a streaming aggregation: per show_id the state store holds the newest change
 seen so far (latest changed_at, then the larger change_id). A late change older than the
 current winner does not move it, a delete stays ahead of older upserts, and a re-delivered
 change is a no-op, whatever the batch boundaries. Spark reduces each batch map-side before
 the state update, so a title with a large share of the changes is not sent whole to one task.
 
-Reading the table joins the base with the newest winners; that join is the only work that
-grows with the table, and it happens when the table is read.
+Each micro-batch appends the titles whose winner moved to the table's changes (see
+``starcatalog.plans.title_table``); a replayed batch appends the same winners again, which
+leaves the table unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starcatalog.plans import changes as chg
-from starcatalog.streaming.sinks import append_batches, current_values
-from starcatalog.streaming.sources import is_directory
-
-
-def initial_load(spark: SparkSession, kept: DataFrame, table_dir: str) -> None:
-    """Write the kept titles as the table's base, unless a complete base is already there."""
-    path = f"{table_dir.rstrip('/')}/base"
-    if is_directory(spark, path) and _has_success(spark, path):
-        return
-    kept.select(*chg.RECORD_COLUMNS).write.mode("overwrite").parquet(path)
-
-
-def _has_success(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from starcatalog.plans import title_table
 
 
 def start(changes_stream: DataFrame, table_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Start consuming the change feed into the table; progress lives in its checkpoint."""
     root = table_dir.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        title_table.append_winners(batch, root, batch_id)
+
     writer = (
         chg.winning_changes(changes_stream)
         .writeStream.outputMode("update")
-        .foreachBatch(append_batches(f"{root}/changes"))
+        .foreachBatch(write)
         .option("checkpointLocation", f"{root}/_checkpoint")
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
-def current_titles(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The table as it stands: base titles with the newest winning change per title."""
-    root = table_dir.rstrip("/")
-    base = spark.read.parquet(f"{root}/base")
-    if not is_directory(spark, f"{root}/changes"):
-        return chg.apply_winners(base, chg.winning_changes(spark.createDataFrame([], _CHANGE_SCHEMA)))
-    return chg.apply_winners(base, current_values(spark, f"{root}/changes", ["show_id"]))
-
-
-_CHANGE_SCHEMA = (
-    "change_id long, show_id string, op string, changed_at timestamp, arrived_at timestamp, "
-    "type string, title string, director string, cast string, country string, date_added string, "
-    "release_year long, rating string, duration string, listed_in string, description string"
-)

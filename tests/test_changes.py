@@ -71,3 +71,27 @@ def test_tie_on_change_time_goes_to_larger_id(spark):
     assert out["k2"]["last_change_id"] == 7 and out["k2"]["title"] == "New"
     audit = {r["op"]: r for r in chg.change_feed_audit(changes).collect()}
     assert audit["upsert"]["late"] == 1 and audit["delete"]["late"] == 0
+
+
+def test_merge_into_table_twice_and_in_parts(spark, small_dir, scratch_dir):
+    import uuid
+
+    from starcatalog.plans import catalog as cat
+    from starcatalog.plans import title_table
+
+    raw = jobs.catalog_rows(spark, small_dir)
+    changes = jobs.catalog_changes(spark, small_dir)
+    want = rows_of_spark(chg.upsert_changes(raw, changes))
+    whole = os.path.join(scratch_dir, f"titles-{uuid.uuid4().hex}")
+    title_table.initial_load(spark, cat.kept_titles(raw), whole)
+    for _ in range(2):
+        title_table.merge_changes(changes, whole)
+        assert rows_of_spark(title_table.current_titles(spark, whole)) == want
+    parts = os.path.join(scratch_dir, f"titles-{uuid.uuid4().hex}")
+    title_table.initial_load(spark, cat.kept_titles(raw), parts)
+    # Newer changes first, older ones after: the order of merges does not matter.
+    newer = changes.where("changed_at >= TIMESTAMP '2025-04-01 00:00:00'")
+    older = changes.where("changed_at < TIMESTAMP '2025-04-01 00:00:00'")
+    title_table.merge_changes(newer, parts)
+    title_table.merge_changes(older, parts)
+    assert rows_of_spark(title_table.current_titles(spark, parts)) == want
