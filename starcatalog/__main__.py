@@ -3,6 +3,7 @@
     python -m starcatalog full-refresh TABLES_DIR OUT_DIR [--as-of YYYY-MM-DD]
     python -m starcatalog load-tables TABLES_DIR DATABASE [--as-of YYYY-MM-DD]
     python -m starcatalog merge-changes TABLES_DIR TABLE_DIR
+    python -m starcatalog compact-changes TABLES_DIR TABLE_DIR
 
 Each prints the row count of every table it wrote. The Spark session comes from the
 environment (``spark-submit`` settings, or a local session when run directly).
@@ -20,11 +21,11 @@ from starcatalog import jobs
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="starcatalog")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name, target in (("full-refresh", "out_dir"), ("load-tables", "database"), ("merge-changes", "table_dir")):
+    for name, target in (("full-refresh", "out_dir"), ("load-tables", "database"), ("merge-changes", "table_dir"), ("compact-changes", "table_dir")):
         p = sub.add_parser(name)
         p.add_argument("tables_dir")
         p.add_argument(target)
-        if name != "merge-changes":
+        if target != "table_dir":
             p.add_argument("--as-of", default=None)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"starcatalog-{args.command}").getOrCreate()
@@ -32,8 +33,10 @@ def main(argv: list[str] | None = None) -> None:
         result = jobs.catalog_etl_full_refresh(spark, args.tables_dir, args.out_dir, args.as_of)
     elif args.command == "load-tables":
         result = jobs.star_schema_table_load(spark, args.tables_dir, args.database, args.as_of)
-    else:
+    elif args.command == "merge-changes":
         result = jobs.catalog_change_upsert(spark, args.tables_dir, args.table_dir).groupBy().count()
+    else:
+        result = jobs.catalog_change_compaction(spark, args.tables_dir, args.table_dir).groupBy().count()
     result.show(truncate=False)
 
 

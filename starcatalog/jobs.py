@@ -355,6 +355,19 @@ def catalog_change_upsert(spark: SparkSession, tables_dir: str, table_dir: str |
     return title_table.current_titles(spark, root)
 
 
+def catalog_change_compaction(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Compact the current-title table at ``table_dir``: fold its appended change batches
+    into a new generation so reads scan one row per changed title. Without a table there,
+    the table is first built from the kept titles and the whole change feed. Returns the
+    table as stored, which compaction leaves unchanged."""
+    root = _output_dir(spark, "current_titles", table_dir)
+    if not title_table.exists(spark, f"{root.rstrip('/')}/base/_SUCCESS"):
+        title_table.initial_load(spark, cat.kept_titles(catalog_rows(spark, tables_dir)), root)
+        title_table.merge_changes(catalog_changes(spark, tables_dir), root)
+    title_table.compact(spark, root)
+    return title_table.current_titles(spark, root)
+
+
 def catalog_snapshot_at(spark: SparkSession, tables_dir: str, at=None) -> DataFrame:
     """The current titles at ``at``; else the ``starcatalog.snapshot_at`` setting, else the
     default moment."""
