@@ -279,6 +279,10 @@ def top_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.top_actors(_star(spark, tables_dir))
 
 
+def top_directors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.top_directors(_star(spark, tables_dir).fato_titulos)
+
+
 def top_genres_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.top_genres_per_country(rep.genre_country_matrix(_star(spark, tables_dir)))
 

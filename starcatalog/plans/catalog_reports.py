@@ -21,6 +21,7 @@ from starcatalog.plans.catalog import (
     RAW_COLUMNS,
     SENTINEL_COLUMNS,
     TV_SHOW,
+    UNKNOWN,
     StarSchema,
     FILL_DEFAULTS,
     filled_titles,
@@ -269,6 +270,15 @@ def top_actors(star: StarSchema) -> DataFrame:
     return top_k(mention_counts(star.cast_mentions, "ator"), "ator")
 
 
+def top_directors(fact: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` director cells credited on the most titles. A cell is kept whole, as the
+    load keeps it (a co-directed title counts once for its full cell); the unknown
+    placeholder is not a director and is left out. The count is a partial-aggregated
+    shuffle on the cell; the top-k never sorts the counts globally."""
+    credited = fact.where(F.col("director").isNotNull() & (F.col("director") != F.lit(UNKNOWN)))
+    return top_k(mention_counts(credited, "director"), "director", k=k)
+
+
 def top_genres_per_country(matrix: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` genres with the most titles in each country. The window partitions by
     country over the pair counts, so a partition holds at most one row per genre."""

@@ -286,6 +286,12 @@ CATALOG_SQL = {
         "SELECT d.ator, CAST(count(*) AS BIGINT) AS n FROM fato_titulo_elenco b JOIN dim_elenco d USING (id_ator) "
         "GROUP BY d.ator) ORDER BY n DESC, ator LIMIT 10"
     ),
+    "top_directors": _q(
+        "SELECT CAST(row_number() OVER (ORDER BY n DESC, director) AS BIGINT) AS rank, director, n FROM ("
+        "SELECT director, CAST(count(*) AS BIGINT) AS n FROM fato_titulos "
+        "WHERE director IS NOT NULL AND director <> 'Desconhecido' "
+        "GROUP BY director) ORDER BY n DESC, director LIMIT 10"
+    ),
     "top_genres_per_country": _q(
         "SELECT pais, rank, genero, n FROM (SELECT pais, genero, n, "
         "CAST(row_number() OVER (PARTITION BY pais ORDER BY n DESC, genero) AS BIGINT) AS rank "
