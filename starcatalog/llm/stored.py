@@ -1,0 +1,18 @@
+"""Intermediate tables in the folder that the whole cluster shares."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ..workspace import run_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint folder, and read from there.
+
+    Later steps then neither repeat the work nor depend on the executors that did it, and the
+    planner knows the table's size, so that it broadcasts small tables only.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
