@@ -56,9 +56,6 @@ class ChunkEncoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         data, offsets = flat_bytes(texts)
         cuts = cut_points(data, offsets, CHUNK_MEAN, CHUNK_LEAST, CHUNK_MOST)
-        # A cut may not fall inside a character: move it back to the character's first byte.
-        while (inside := (data[cuts] & 0xC0) == 0x80).any():
-            cuts = cuts - inside
         raw = data.tobytes()
         ends = [*cuts[1:].tolist(), len(raw)]
         pieces = [raw[a:b] for a, b in zip(cuts.tolist(), ends, strict=True)]

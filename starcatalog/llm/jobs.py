@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontamination, host_rules, prefix_counts, quality, simhash, warc
+from . import bpe, chunk_dedup, decontamination, host_rules, pii, prefix_counts, quality, simhash, spans, suffix_dedup, warc
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -90,3 +90,39 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.when(F.col("record_type") == "revisit", page("refers_to")).alias("refers_to"),
     )
+
+
+def _with_repeats_removed(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Per document, its size, what was removed from it, and a digest of what is left."""
+    text = F.coalesce("text", F.lit(""))
+    found = F.coalesce("spans", F.array().cast("array<struct<start: int, stop: int>>"))
+    return docs.select("doc_id", "text").join(repeated, "doc_id", "left").select("doc_id", text.alias("text"), found.alias("spans")).select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), spans.total(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2(spans.without(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what is left of it without passages whose chunks occur earlier."""
+    docs = table(spark, data_dir, "documents")
+    return _with_repeats_removed(docs, chunk_dedup.repeated_spans(docs))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what is left of it without bytes in 100-byte strings that occur earlier."""
+    docs = table(spark, data_dir, "documents")
+    return _with_repeats_removed(docs, suffix_dedup.repeated_spans(docs))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts of personal data by rule, and all spans with those the tagger adds."""
+    docs = table(spark, data_dir, "documents")
+    found = pii.find(docs, pii.train_on(docs))
+
+    def listed(column: str) -> Column:
+        return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))

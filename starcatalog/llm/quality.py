@@ -113,8 +113,10 @@ def fit(df: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc
     return fit_pairs(found, rows["quality"].to_numpy() == 1)
 
 
-def score(df: DataFrame, model: PairwiseModel, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The ``keep`` columns plus ``score``, from 0 to 1, of every row's whole text.
+def score(
+    df: DataFrame, model: PairwiseModel, text: str = "text", keep: Sequence[str] = ("doc_id",), into: str = "score"
+) -> DataFrame:
+    """The ``keep`` columns plus the score, from 0 to 1, of every row's whole text.
 
     Null and empty texts are scored like any other.
     """
@@ -126,4 +128,4 @@ def score(df: DataFrame, model: PairwiseModel, text: str = "text", keep: Sequenc
 
         return run
 
-    return map_texts(df, text, keep, [StructField("score", DoubleType())], start)
+    return map_texts(df, text, keep, [StructField(into, DoubleType())], start)

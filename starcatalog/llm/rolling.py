@@ -31,7 +31,8 @@ def cut_points(data: np.ndarray, offsets: np.ndarray, mean: int, least: int, mos
 
     ``offsets`` has the start of each text and the total length. About one byte in ``mean``
     (a power of two) is a candidate. One that follows another by less than ``least`` bytes is
-    skipped, and a chunk that would exceed ``most`` bytes is cut at multiples of ``most``.
+    skipped, and a chunk that would exceed ``most`` bytes is cut at multiples of ``most``. Cuts
+    move back to the first byte of a UTF-8 character.
     """
     if not len(data):
         return np.zeros(0, np.int64)
@@ -46,4 +47,48 @@ def cut_points(data: np.ndarray, offsets: np.ndarray, mean: int, least: int, mos
     if extra.any():
         step = np.arange(extra.sum() + len(cuts)) - np.repeat(np.cumsum(extra + 1) - extra - 1, extra + 1)
         cuts = np.repeat(cuts, extra + 1) + step * most
+    while (inside := (data[cuts] & 0xC0) == 0x80).any():
+        cuts = cuts - inside
     return cuts
+
+
+def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over each run of ``width`` values."""
+    size = 1
+    while 2 * size <= width:
+        values = pick(values[:-size], values[size:])
+        size *= 2
+    return pick(values[: len(values) - (width - size)], values[width - size :]) if width > size else values
+
+
+def anchors(data: np.ndarray, offsets: np.ndarray, gram: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of byte grams such that every ``length`` bytes of a text hold one.
+
+    A gram is an anchor if its hash is the least in any run of ``length`` bytes around it. So
+    equal strings of this length have the same anchors. Ties are all kept.
+    """
+    width = length - gram + 1
+    if len(data) < length:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    # A polynomial over the gram as the difference of two prefixes would need modular powers; a
+    # gram is instead put together from parts of 1, 2, 4... bytes.
+    table = np.random.default_rng(77).integers(1, 2**63, 256, dtype=np.uint64)
+    part, hashes, size, done = table[data], None, 1, 0
+    while done < gram:
+        if gram & size:
+            ahead = part[done:]
+            hashes = ahead if hashes is None else (hashes[: len(ahead)] * np.uint64(0x9E3779B97F4A7C15)) ^ (ahead >> np.uint64(29)) ^ ahead
+            done += size
+        part = part[:-size] * np.uint64(0xD6E8FEB86659FD93 + 2 * size) + (part[size:] ^ (part[size:] >> np.uint64(31)))
+        size *= 2
+    hashes = hashes[: len(data) - gram + 1]
+    hashes = hashes ^ (hashes >> np.uint64(32))
+    # Grams that reach into the next text are none.
+    ends = offsets[1:-1]
+    if len(ends):
+        over = (ends[:, None] - np.arange(1, gram)).ravel()
+        hashes[over[(over >= 0) & (over < len(hashes))]] = np.uint64(2**64 - 1)
+    least = _sliding(hashes, width, np.minimum)
+    around = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
+    found = np.flatnonzero((_sliding(around, width, np.maximum) == hashes) & (hashes != np.uint64(2**64 - 1)))
+    return found, hashes[found].view(np.int64)
