@@ -23,7 +23,8 @@ from .tokens import WORDS, WordTable, load_tokenizer, word_table
 
 CHUNK_MEAN, CHUNK_LEAST, CHUNK_MOST = 2048, 512, 65_536
 # Chunks that a worker remembers; some 5 kB each.
-CHUNKS_KEPT = 10_000
+CHUNKS_KEPT = 5_000
+DECODED_ROWS = 500
 
 
 def encode(df: DataFrame, tokenizer_json: str, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -129,10 +130,10 @@ def decode(df: DataFrame, tokenizer_json: str, ids: str = "ids", keep: Sequence[
         tokenizer = load_tokenizer(tokenizer_json)
         size = max(tokenizer.get_vocab(with_added_tokens=True).values(), default=-1) + 1
         table = pa.array([tokenizer.id_to_token(i) or "" for i in range(size)])
-        for batch in batches:
+        for batch in (b.slice(at, DECODED_ROWS) for b in batches for at in range(0, len(b), DECODED_ROWS)):
             found = batch.column(len(keep))
             if tokenizer.decoder is None:  # the library then joins the tokens with spaces
-                tokens = pa.ListArray.from_arrays(found.offsets, table.take(found.values))
+                tokens = pa.ListArray.from_arrays(pc.subtract(found.offsets, found.offsets[0]), table.take(found.flatten()))
                 texts = pc.binary_join(tokens, " ")
             else:
                 texts = pa.array(tokenizer.decode_batch(found.to_pylist(), skip_special_tokens=False), type=pa.string())

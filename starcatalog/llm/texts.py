@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 # Texts are handed on in slices of about this many bytes, so that a worker's memory is set by
 # the longest text and not by Spark's rows per Arrow batch.
-SLICE_BYTES = 6_000_000
+SLICE_BYTES = 2_000_000
 
 TextFunction = Callable[[pa.Array], Sequence[pa.Array]]
 

@@ -8,15 +8,25 @@ it has seen; the tokenizer library only sees new ones.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
+import unicodedata
 
 import numpy as np
+import regex
+import tiktoken
 from tokenizers import Tokenizer
 
 # The Unicode white space that tokenizers split at. Python's \s also has U+001C to U+001F.
 SPACE = "\t-\r \x85\xa0  -     　"
 WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
+# Words of these characters are normalized and split alike by every Unicode version.
+PLAIN = re.compile("[\t-\r -~\xa1-\u012f\u0131-\u024f]+")
+# Where byte-level tokenizers split text if their file gives no pattern.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WORD_END = b"\xff"  # no byte of UTF-8
+
 _loaded: dict[str, WordTable] = {}
 
 
@@ -28,19 +38,83 @@ def load_tokenizer(source: str) -> Tokenizer:
     return tokenizer
 
 
-def word_table(source: str, max_words: int = 400_000) -> WordTable:
+def word_table(source: str, max_words: int = 250_000) -> WordTable:
     """The worker's table for this tokenizer; tasks that reuse the worker share it."""
     key = hashlib.sha256(source.encode()).hexdigest()
     if key not in _loaded:
-        _loaded[key] = WordTable(load_tokenizer(source), max_words)
+        _loaded[key] = WordTable(load_tokenizer(source), max_words, PlainWords.for_file(source))
     return _loaded[key]
 
 
+def byte_characters() -> dict[str, int]:
+    """The character that stands for each byte in the vocabularies of byte-level tokenizers.
+
+    Printable Latin-1 characters stand for themselves, the other bytes for U+0100 onwards.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+class PlainWords:
+    """The merges of a tokenizer file, for words of common Latin characters.
+
+    The library spends most of its time on normalizing and splitting. Here both are done with
+    few calls, and the merges run on bytes. An end-of-word suffix is a byte that merges first.
+    ``for_file`` gives None for files with steps that are not covered.
+    """
+
+    def __init__(self, model: dict, steps: list[str], pattern: str):
+        self.steps, self.pattern = steps, regex.compile(pattern)
+        suffix, known = model["end_of_word_suffix"] or "", byte_characters()
+        self.end = WORD_END if suffix else b""
+
+        def raw(token: str) -> bytes:
+            marked = bool(suffix) and token.endswith(suffix)
+            return bytes(known[c] for c in (token.removesuffix(suffix) if marked else token)) + (self.end if marked else b"")
+
+        ranks = {bytes([b]): b for b in range(256)}
+        if suffix:
+            ranks |= {bytes([b]) + self.end: 256 + b for b in range(255)}
+        for pair in model["merges"]:
+            ranks.setdefault(raw("".join(pair if isinstance(pair, list) else pair.split(" "))), len(ranks))
+        ids = {raw(token): i for token, i in model["vocab"].items() if all(c in known for c in token.removesuffix(suffix))}
+        self.ids = {rank: ids.get(token) for token, rank in ranks.items()}
+        self.merge = tiktoken.Encoding("merges", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})._encode_single_piece
+
+    @classmethod
+    def for_file(cls, source: str) -> PlainWords | None:
+        file = json.loads(source)
+
+        def parts(step: dict | None, name: str) -> list[dict]:
+            return (step or {}).get(name, [step] if step else [])
+
+        steps = [s["type"] for s in parts(file["normalizer"], "normalizers")]
+        split = parts(file["pre_tokenizer"], "pretokenizers")
+        kinds = [s["type"] for s in split]
+        model = file["model"]
+        if model["type"] != "BPE" or not {*steps} <= {"NFC", "Replace", "Lowercase"} or any(model.get(x) for x in ("dropout", "continuing_subword_prefix", "ignore_merges")):
+            return None
+        if kinds == ["ByteLevel"] and not steps and split[0]["use_regex"] and not split[0]["add_prefix_space"]:
+            return cls(model, steps, BYTE_LEVEL_SPLIT)
+        if kinds == ["Split", "ByteLevel"] and split[0]["invert"] and split[0]["behavior"] == "Removed" and not split[1]["use_regex"]:
+            return cls(model, steps, split[0]["pattern"]["Regex"])
+        return None
+
+    def encode(self, word: str) -> list[int]:
+        if "NFC" in self.steps and not word.isascii():
+            word = unicodedata.normalize("NFC", word)
+        if "Lowercase" in self.steps:
+            word = word.lower()
+        return [self.ids[rank] for piece in self.pattern.findall(word) for rank in self.merge(piece.encode() + self.end)]
+
+
 class WordTable:
     """Token ids of distinct words; starts afresh when it holds more than ``max_words``."""
 
-    def __init__(self, tokenizer: Tokenizer, max_words: int):
+    def __init__(self, tokenizer: Tokenizer, max_words: int, plain: PlainWords | None = None):
         self.tokenizer = tokenizer
+        self.plain = plain
         self.max_words = max_words
         self._clear()
 
@@ -54,13 +128,24 @@ class WordTable:
         """What the library gives for each text as one piece."""
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """Ids of single words: by their merges if they are plain, else by the library."""
+        if self.plain is None:
+            return self.encode_whole(words)
+        encode, plain = self.plain.encode, PLAIN.fullmatch
+        found = [encode(w) if "<" not in w and plain(w) else None for w in words]
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(rest, self.encode_whole([words[i] for i in rest]), strict=True):
+            found[i] = ids
+        return found
+
     def rows(self, words: list[str]) -> np.ndarray:
         """The table row of each word; new words are encoded together."""
         if len(self.index) > self.max_words:
             self._clear()
         new = list(set(words).difference(self.index))
         if new:
-            encoded = self.encode_whole(new)
+            encoded = self.encode_words(new)
             lengths = np.fromiter(map(len, encoded), np.int64, len(new))
             self.index.update(zip(new, range(len(self.index), len(self.index) + len(new)), strict=True))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
