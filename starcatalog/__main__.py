@@ -21,7 +21,7 @@ from starcatalog import jobs
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="starcatalog")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name, target in (("full-refresh", "out_dir"), ("load-tables", "database"), ("merge-changes", "table_dir"), ("compact-changes", "table_dir")):
+    for name, target in (("full-refresh", "out_dir"), ("load-tables", "database"), ("merge-changes", "table_dir"), ("load-csv", "out_dir")):
         p = sub.add_parser(name)
         p.add_argument("tables_dir")
         p.add_argument(target)
@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "merge-changes":
         result = jobs.catalog_change_upsert(spark, args.tables_dir, args.table_dir).groupBy().count()
     else:
-        result = jobs.catalog_change_compaction(spark, args.tables_dir, args.table_dir).groupBy().count()
+        result = jobs.csv_folder_to_star_schema(spark, args.tables_dir, args.out_dir, args.as_of).groupBy().count()
     result.show(truncate=False)
 
 

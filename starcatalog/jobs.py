@@ -100,10 +100,9 @@ def fact_titles(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
 
 
 def titles_of_type(spark: SparkSession, tables_dir: str, type_value: str = cat.MOVIE, as_of=None) -> DataFrame:
-    """Fact rows of one cleaned type; the type is matched on the fact's type key."""
+    """Fact rows of one cleaned type; titles are filtered before their keys are looked up."""
     star = _star(spark, tables_dir, as_of)
-    keys = star.dim_tipo.where(F.col("type") == F.lit(type_value)).select("id_tipo")
-    return star.fato_titulos.join(keys, "id_tipo", "left_semi").select(*cat.FACT_COLUMNS)
+    return cat.fact_titles(star.clean.where(F.col("type") == F.lit(type_value)), star.dim_tipo)
 
 
 def attach_type_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +159,9 @@ def bridge_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return cat.denormalized_titles(_star(spark, tables_dir, as_of))
+    shared_dir(spark)
+    star = cat.StarSchema(_clean(spark, tables_dir, as_of).checkpoint())
+    return cat.denormalized_titles(star).select(*cat.STAR_COLUMNS)
 
 
 # Quality audits
@@ -230,16 +231,15 @@ def catalog_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def peak_release_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.peak_release_year(_star(spark, tables_dir).fato_titulos)
+    return rep.peak_release_year(_clean(spark, tables_dir))
 
 
 def type_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    star = _star(spark, tables_dir)
-    return rep.type_distribution(star.fato_titulos, star.dim_tipo)
+    return rep.type_distribution(_clean(spark, tables_dir))
 
 
 def releases_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.releases_by_year(_star(spark, tables_dir).fato_titulos)
+    return rep.releases_by_year(_clean(spark, tables_dir))
 
 
 def top_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,12 +263,11 @@ def attach_date_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def releases_by_year_and_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    star = _star(spark, tables_dir)
-    return rep.releases_by_year_and_type(star.fato_titulos, star.dim_tipo)
+    return rep.releases_by_year_and_type(_clean(spark, tables_dir))
 
 
 def additions_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.additions_by_month(_star(spark, tables_dir).fato_titulos)
+    return rep.additions_by_month(_clean(spark, tables_dir))
 
 
 def genre_country_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,7 +279,11 @@ def top_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_directors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.top_directors(_star(spark, tables_dir).fato_titulos)
+    return rep.top_directors(_clean(spark, tables_dir))
+
+
+def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.dashboard_cube(_clean(spark, tables_dir))
 
 
 def top_genres_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,8 +295,7 @@ def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_tenure_by_type(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    star = _star(spark, tables_dir, as_of)
-    return rep.catalog_tenure_by_type(star.fato_titulos, star.dim_tipo)
+    return rep.catalog_tenure_by_type(_clean(spark, tables_dir, as_of))
 
 
 def quality_audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,8 +329,12 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exp.scan_exports(catalog_exports(spark, tables_dir))
 
 
-def export_record_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return exp.quarantine_records(catalog_exports(spark, tables_dir))
+def export_record_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the records that cannot be loaded to a quarantine table and return it as stored."""
+    target = _output_dir(spark, "export_quarantine", out_dir)
+    bad = exp.quarantine_records(catalog_exports(spark, tables_dir))
+    bad.write.mode("overwrite").parquet(target)
+    return spark.read.schema(bad.schema).parquet(target)
 
 
 def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -351,25 +357,11 @@ def change_feed_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_change_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Merge the whole change feed into the current-title table at ``table_dir`` (created
-    from the kept titles when absent) and return the table as stored."""
+    """Merge the whole change feed into the current-title table at ``table_dir`` and return the
+    table as it stands."""
     root = _output_dir(spark, "current_titles", table_dir)
-    title_table.initial_load(spark, cat.kept_titles(catalog_rows(spark, tables_dir)), root)
     title_table.merge_changes(catalog_changes(spark, tables_dir), root)
-    return title_table.current_titles(spark, root)
-
-
-def catalog_change_compaction(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Compact the current-title table at ``table_dir``: fold its appended change batches
-    into a new generation so reads scan one row per changed title. Without a table there,
-    the table is first built from the kept titles and the whole change feed. Returns the
-    table as stored, which compaction leaves unchanged."""
-    root = _output_dir(spark, "current_titles", table_dir)
-    if not title_table.exists(spark, f"{root.rstrip('/')}/base/_SUCCESS"):
-        title_table.initial_load(spark, cat.kept_titles(catalog_rows(spark, tables_dir)), root)
-        title_table.merge_changes(catalog_changes(spark, tables_dir), root)
-    title_table.compact(spark, root)
-    return title_table.current_titles(spark, root)
+    return title_table.current_titles(cat.kept_titles(catalog_rows(spark, tables_dir)), root)
 
 
 def catalog_snapshot_at(spark: SparkSession, tables_dir: str, at=None) -> DataFrame:
@@ -413,7 +405,19 @@ def star_schema_table_load(spark: SparkSession, tables_dir: str, database: str |
     shared_dir(spark)
     # Nine tables read the cleaned titles: checkpoint them once to the shared folder.
     clean = cat.clean_titles(catalog_rows(spark, tables_dir), resolve_as_of(spark, as_of)).checkpoint()
-    return load.load_tables(spark, cat.star_from_clean(clean), db)
+    return load.load_tables(spark, cat.StarSchema(clean), db)
+
+
+def csv_folder_to_star_schema(spark: SparkSession, csv_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
+    """The whole load from a folder of raw ``.csv`` files to nine CSV table folders.
+
+    Returns one row per title with what the star schema says of it.
+    """
+    target = _output_dir(spark, "csv_folder_load", out_dir)
+    star = load.refresh_from_exports(exp.read_csv_folder(spark, csv_dir), target, resolve_as_of(spark, as_of))
+    return cat.denormalized_titles(star).select(
+        "show_id", "type", "title", "data_adicao", "release_year", "duracao_minutos", "numero_temporadas", "generos", "paises", "atores"
+    )
 
 
 # Streams. Each job consumes its whole input (available-now trigger) into a table folder
@@ -437,9 +441,8 @@ def stream_genre_counts(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def catalog_change_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     root = _output_dir(spark, "catalog_change_stream", out_dir).rstrip("/")
-    title_table.initial_load(spark, cat.kept_titles(catalog_rows(spark, tables_dir)), root)
     st_changes.start(stream_table(spark, tables_dir, "catalog_changes"), root).awaitTermination()
-    return title_table.current_titles(spark, root)
+    return title_table.current_titles(cat.kept_titles(catalog_rows(spark, tables_dir)), root)
 
 
 def export_file_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

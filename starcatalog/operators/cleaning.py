@@ -45,15 +45,5 @@ def upper_case_column(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(column, upper_case(column))
 
 
-def where_equals(df: DataFrame, column: str, value: str) -> DataFrame:
-    """Rows whose ``column`` equals ``value`` exactly (case-sensitive); nulls never match."""
-    return df.where(F.col(column) == F.lit(value))
-
-
 def drop_nulls(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNotNull())
-
-
-def drop_value(df: DataFrame, column: str, value: str) -> DataFrame:
-    """Drop rows whose ``column`` equals ``value`` exactly, such as an unknown-member sentinel."""
-    return df.where(F.col(column) != F.lit(value))

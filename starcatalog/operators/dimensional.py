@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcatalog.functions.text import strip_ws
@@ -37,6 +37,11 @@ def explode_tokens(
     return out
 
 
+def list_tokens(column: str, separator: str = LIST_SEPARATOR) -> Column:
+    """The stripped tokens of a separated list cell as an array; null for a null cell."""
+    return F.transform(F.split(F.col(column), _literal_regex(separator)), strip_ws)
+
+
 def explode_clean_tokens(
     df: DataFrame, id_cols: Sequence[str], column: str, out_name: str, drop_token: str | None = None
 ) -> DataFrame:

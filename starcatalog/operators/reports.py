@@ -31,15 +31,10 @@ def mention_counts(mentions: DataFrame, label: str) -> DataFrame:
     return mentions.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
 
 
-def distinct_titles_per_member(bridge: DataFrame, dim: DataFrame, key_col: str, label: str) -> DataFrame:
-    """Distinct non-null ``show_id`` per dimension member; members without titles count 0.
-
-    The bridge is first reduced to distinct (key, show_id) pairs, which is an ordinary
-    partial-aggregated shuffle, then counted per key and attached to the dimension.
-    """
-    pairs = bridge.where(F.col("show_id").isNotNull()).select(key_col, "show_id").distinct()
-    per_key = pairs.groupBy(key_col).agg(F.count(F.lit(1)).alias("n"))
-    return dim.join(per_key, key_col, "left").select(label, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
+def distinct_titles(mentions: DataFrame, label: str) -> DataFrame:
+    """Distinct non-null ``show_id`` per label; a label without any counts 0."""
+    pairs = mentions.select(label, "show_id").distinct()
+    return pairs.groupBy(label).agg(F.count("show_id").cast("long").alias("n"))
 
 
 def row_counts(tables: Mapping[str, DataFrame], name_col: str = "table_name", count_col: str = "n_rows") -> DataFrame:

@@ -8,7 +8,7 @@ then build dimensions and bridges. A discarded duplicate therefore adds no dimen
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +34,11 @@ from starcatalog.operators.dimensional import (
     explode_clean_tokens,
     explode_tokens,
     first_seen_keys,
+    list_tokens,
     lookup_key,
     sorted_keys,
 )
+from starcatalog.workspace import stored
 
 # Columns of one raw catalog record, in export order.
 RECORD_COLUMNS = [
@@ -157,6 +159,16 @@ def dim_date(clean: DataFrame) -> DataFrame:
     return sorted_keys(dates, "data", "id_tempo")
 
 
+def genre_tokens() -> Column:
+    """The genres of a cleaned title as an array, for work within a title."""
+    return list_tokens("listed_in")
+
+
+def country_tokens() -> Column:
+    """The known countries of a cleaned title as an array."""
+    return F.filter(list_tokens("country"), lambda t: t != UNKNOWN)
+
+
 def genre_mentions(clean: DataFrame) -> DataFrame:
     """One row per genre token of listed_in, no sentinel filter."""
     return explode_tokens(clean, ["show_id", ORDER_COL], "listed_in", "genero")
@@ -186,83 +198,96 @@ def bridge(mentions: DataFrame, dim: DataFrame, value_col: str, key_col: str) ->
     return lookup_key(mentions, dim, value_col, key_col).select("show_id", key_col)
 
 
-@dataclass
 class StarSchema:
-    """The nine tables of the catalog star schema, plus the cleaned titles they derive from."""
-
-    clean: DataFrame
-    fato_titulos: DataFrame
-    fato_titulo_genero: DataFrame
-    fato_titulo_pais: DataFrame
-    fato_titulo_elenco: DataFrame
-    dim_tipo: DataFrame
-    dim_genero: DataFrame
-    dim_pais: DataFrame
-    dim_elenco: DataFrame
-    dim_tempo: DataFrame
-    genre_mentions: DataFrame
-    country_mentions: DataFrame
-    cast_mentions: DataFrame
+    """The nine tables of the catalog star schema over one cleaned title table.
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in TABLE_NAMES}
+    Each table is planned when it is first asked for. The small dimensions are stored before
+    titles and mentions look their keys up: the planner then knows their size and need not
+    shuffle the rows by a type, genre or country that most of them may share.
+    """
 
+    def __init__(self, clean: DataFrame):
+        self.clean = clean
 
-def star_from_clean(clean: DataFrame) -> StarSchema:
-    """All nine tables as lazy plans over one cleaned title table."""
-    dim_tipo = dim_type(clean)
-    genres = genre_mentions(clean)
-    countries = country_mentions(clean)
-    actors = cast_mentions(clean)
-    dim_genero = dim_from_mentions(genres, "genero", "id_genero")
-    dim_pais = dim_from_mentions(countries, "pais", "id_pais")
-    dim_elenco = dim_from_mentions(actors, "ator", "id_ator")
-    return StarSchema(
-        clean=clean,
-        fato_titulos=fact_titles(clean, dim_tipo),
-        fato_titulo_genero=bridge(genres, dim_genero, "genero", "id_genero"),
-        fato_titulo_pais=bridge(countries, dim_pais, "pais", "id_pais"),
-        fato_titulo_elenco=bridge(actors, dim_elenco, "ator", "id_ator"),
-        dim_tipo=dim_tipo,
-        dim_genero=dim_genero,
-        dim_pais=dim_pais,
-        dim_elenco=dim_elenco,
-        dim_tempo=dim_date(clean),
-        genre_mentions=genres,
-        country_mentions=countries,
-        cast_mentions=actors,
-    )
+    @cached_property
+    def genre_mentions(self) -> DataFrame:
+        return genre_mentions(self.clean)
+
+    @cached_property
+    def country_mentions(self) -> DataFrame:
+        return country_mentions(self.clean)
+
+    @cached_property
+    def cast_mentions(self) -> DataFrame:
+        return cast_mentions(self.clean)
+
+    @cached_property
+    def dim_tipo(self) -> DataFrame:
+        return stored(dim_type(self.clean), "dim_tipo")
+
+    @cached_property
+    def dim_genero(self) -> DataFrame:
+        return stored(dim_from_mentions(self.genre_mentions, "genero", "id_genero"), "dim_genero")
+
+    @cached_property
+    def dim_pais(self) -> DataFrame:
+        return stored(dim_from_mentions(self.country_mentions, "pais", "id_pais"), "dim_pais")
+
+    @cached_property
+    def dim_elenco(self) -> DataFrame:
+        return dim_from_mentions(self.cast_mentions, "ator", "id_ator")
+
+    @cached_property
+    def dim_tempo(self) -> DataFrame:
+        return dim_date(self.clean)
+
+    @cached_property
+    def fato_titulos(self) -> DataFrame:
+        return fact_titles(self.clean, self.dim_tipo)
+
+    @cached_property
+    def fato_titulo_genero(self) -> DataFrame:
+        return bridge(self.genre_mentions, self.dim_genero, "genero", "id_genero")
+
+    @cached_property
+    def fato_titulo_pais(self) -> DataFrame:
+        return bridge(self.country_mentions, self.dim_pais, "pais", "id_pais")
+
+    @cached_property
+    def fato_titulo_elenco(self) -> DataFrame:
+        return bridge(self.cast_mentions, self.dim_elenco, "ator", "id_ator")
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in TABLE_NAMES}
 
 
 def build_star_schema(raw: DataFrame, as_of: str | dt.date | Column | None = None) -> StarSchema:
-    return star_from_clean(clean_titles(raw, as_of))
+    return StarSchema(clean_titles(raw, as_of))
 
 
 def denormalized_titles(star: StarSchema) -> DataFrame:
     """One row per fact row with the dimension names its bridge rows reach, in cell order.
 
-    Each title's lists are bounded by the tokens of its own cells, so collecting them per
-    title never gathers an unbounded group.
+    Each mention is swapped for its key and the key for its member's name, so a wrong or missing
+    key shows. A title's lists are bounded by the tokens of its own cells, so collecting them
+    never gathers an unbounded group.
     """
 
     def names(mentions: DataFrame, dim: DataFrame, value_col: str, key_col: str, out: str) -> DataFrame:
-        reached = mentions.join(dim, value_col).select(ORDER_COL, "pos", F.col(value_col).alias("_name"))
-        return reached.groupBy(ORDER_COL).agg(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("pos", "_name"))), lambda s: s["_name"]
-            ).alias(out)
-        )
-
-    base = with_type_key(star.clean, star.dim_tipo).select(
-        ORDER_COL, "show_id", "id_tipo", F.col("date_added_clean").alias("data_adicao")
-    )
-    empty = F.array().cast("array<string>")
-    out = base
+        keyed = lookup_key(mentions, dim, value_col, key_col).select(ORDER_COL, "pos", key_col)
+        reached = keyed.join(dim, key_col).select(ORDER_COL, F.struct("pos", value_col).alias("_name"))
+        in_order = F.transform(F.array_sort(F.collect_list("_name")), lambda s: s[value_col])
+        return reached.groupBy(ORDER_COL).agg(in_order.alias(out))
+
+    out = with_type_key(star.clean, star.dim_tipo).withColumn("data_adicao", F.col("date_added_clean"))
     for mentions, dim, value_col, key_col, name in (
         (star.genre_mentions, star.dim_genero, "genero", "id_genero", "generos"),
         (star.country_mentions, star.dim_pais, "pais", "id_pais", "paises"),
         (star.cast_mentions, star.dim_elenco, "ator", "id_ator", "atores"),
     ):
         out = out.join(names(mentions, dim, value_col, key_col, name), ORDER_COL, "left")
-        out = out.withColumn(name, F.coalesce(F.col(name), empty))
-    return out.select("show_id", "id_tipo", "data_adicao", "generos", "paises", "atores")
+        out = out.withColumn(name, F.coalesce(F.col(name), F.array().cast("array<string>")))
+    return out
+
+
+STAR_COLUMNS = ["show_id", "id_tipo", "data_adicao", "generos", "paises", "atores"]

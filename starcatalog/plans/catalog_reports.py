@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcatalog.operators.cleaning import fill_nulls
 from starcatalog.operators.reports import (
     column_profile,
-    distinct_titles_per_member,
+    distinct_titles,
     mention_counts,
     null_counts,
     peak,
@@ -21,10 +21,13 @@ from starcatalog.plans.catalog import (
     RAW_COLUMNS,
     SENTINEL_COLUMNS,
     TV_SHOW,
+    TABLE_NAMES,
     UNKNOWN,
     StarSchema,
     FILL_DEFAULTS,
+    country_tokens,
     filled_titles,
+    genre_tokens,
     kept_titles,
     raw_records,
 )
@@ -51,13 +54,11 @@ def dedup_audit(raw: DataFrame) -> DataFrame:
 def duplicate_keys_report(raw: DataFrame) -> DataFrame:
     """Keys delivered more than once: copies, first position and number of distinct versions.
 
-    Versions are counted on a 64-bit hash of each row's content (all columns but the
-    position): one pre-aggregation on (key, version) before the per-key count keeps the
-    thousands of identical copies of a hot key from ever travelling as whole rows.
+    A version is the content of all columns but the position. Rows are first grouped by key and
+    content, which merges the identical copies of a hot key before they travel.
     """
     content = [c for c in RAW_COLUMNS if c not in (ORDER_COL, "show_id")]
-    version = F.xxhash64(*[F.col(c) for c in content])
-    per_version = raw.groupBy("show_id", version.alias("_v")).agg(
+    per_version = raw.groupBy("show_id", *content).agg(
         F.count(F.lit(1)).alias("_c"), F.min(ORDER_COL).alias("_first")
     )
     per_key = per_version.groupBy("show_id").agg(
@@ -107,11 +108,17 @@ def duration_coverage(clean: DataFrame) -> DataFrame:
 
 
 def load_manifest(star: StarSchema) -> DataFrame:
-    return row_counts(star.tables())
+    """Rows of the nine tables. Every title has one fact row and every mention one bridge row,
+    so these are counted without looking keys up."""
+    counted = {
+        "fato_titulos": star.clean, "fato_titulo_genero": star.genre_mentions,
+        "fato_titulo_pais": star.country_mentions, "fato_titulo_elenco": star.cast_mentions,
+    }
+    return row_counts({name: counted[name] if name in counted else getattr(star, name) for name in TABLE_NAMES})
 
 
 def total_titles(star: StarSchema) -> DataFrame:
-    return star.fato_titulos.agg(F.count(F.lit(1)).cast("long").alias("total"))
+    return star.clean.agg(F.count(F.lit(1)).cast("long").alias("total"))
 
 
 def _title_figures(clean: DataFrame) -> list:
@@ -181,10 +188,9 @@ def peak_release_year(fact: DataFrame) -> DataFrame:
     return peak(releases_by_year(fact), "release_year")
 
 
-def type_distribution(fact: DataFrame, dim_tipo: DataFrame) -> DataFrame:
-    """Count and share of each type; the share's denominator is the typed fact rows."""
-    per_key = fact.where(F.col("id_tipo").isNotNull()).groupBy("id_tipo").agg(F.count(F.lit(1)).alias("n"))
-    counted = dim_tipo.join(per_key, "id_tipo", "left").select("type", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+def type_distribution(clean: DataFrame) -> DataFrame:
+    """Count and share of each type; the share's denominator is the typed titles."""
+    counted = clean.where(F.col("type").isNotNull()).groupBy("type").agg(F.count(F.lit(1)).cast("long").alias("n"))
     total = F.sum("n").over(Window.partitionBy())
     return counted.select("type", "n", (F.col("n") / total).cast("double").alias("share"))
 
@@ -200,11 +206,11 @@ def top_countries(star: StarSchema) -> DataFrame:
 
 
 def genre_distribution(star: StarSchema) -> DataFrame:
-    return distinct_titles_per_member(star.fato_titulo_genero, star.dim_genero, "id_genero", "genero")
+    return distinct_titles(star.genre_mentions, "genero")
 
 
 def country_distribution(star: StarSchema) -> DataFrame:
-    return distinct_titles_per_member(star.fato_titulo_pais, star.dim_pais, "id_pais", "pais")
+    return distinct_titles(star.country_mentions, "pais")
 
 
 def attach_date_key(star: StarSchema) -> DataFrame:
@@ -214,17 +220,10 @@ def attach_date_key(star: StarSchema) -> DataFrame:
     ).select("show_id", "id_tempo")
 
 
-def releases_by_year_and_type(fact: DataFrame, dim_tipo: DataFrame) -> DataFrame:
-    """Titles per (release year, type). The fact is reduced to (year, type key) counts before
-    the tiny type dimension is joined, so the join never sees title rows."""
-    per_key = (
-        fact.where(F.col("release_year").isNotNull() & F.col("id_tipo").isNotNull())
-        .groupBy("release_year", "id_tipo")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return per_key.join(dim_tipo, "id_tipo").select(
-        F.col("release_year").cast("long"), "type", F.col("n").cast("long")
-    )
+def releases_by_year_and_type(clean: DataFrame) -> DataFrame:
+    """Titles per (release year, type)."""
+    known = clean.where(F.col("release_year").isNotNull() & F.col("type").isNotNull())
+    return known.groupBy(F.col("release_year").cast("long").alias("release_year"), "type").agg(F.count(F.lit(1)).cast("long").alias("n"))
 
 
 def additions_by_month(fact: DataFrame) -> DataFrame:
@@ -251,18 +250,39 @@ def additions_by_month(fact: DataFrame) -> DataFrame:
 def genre_country_matrix(star: StarSchema) -> DataFrame:
     """Distinct titles per (genre, country) pair that occur together on a title.
 
-    Each bridge is first reduced to distinct (show_id, key) pairs; their join on show_id pairs
-    a title's own genres with its own countries only (show_id is unique among kept titles), so
-    the result grows with the cells' token counts, never as a product of groups.
+    A title's own genres are paired with its own countries before any shuffle, so the result
+    grows with the cells' token counts, never as a product of groups.
     """
-    genres = star.fato_titulo_genero.where(F.col("show_id").isNotNull()).distinct()
-    countries = star.fato_titulo_pais.where(F.col("show_id").isNotNull()).distinct()
-    pairs = genres.join(countries, "show_id").groupBy("id_genero", "id_pais").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        pairs.join(star.dim_genero, "id_genero")
-        .join(star.dim_pais, "id_pais")
-        .select("genero", "pais", F.col("n").cast("long"))
-    )
+    genres, countries = F.array_distinct(genre_tokens()), F.array_distinct(country_tokens())
+    pairs = star.clean.where(F.col("show_id").isNotNull()).select(F.explode(genres).alias("genero"), countries.alias("_countries"))
+    return pairs.select("genero", F.explode("_countries").alias("pais")).groupBy("genero", "pais").agg(F.count(F.lit(1)).cast("long").alias("n"))
+
+
+FILTERS = ["type", "release_year", "genero", "pais"]
+
+
+def dashboard_cube(clean: DataFrame) -> DataFrame:
+    """Titles for every choice of the dashboard's filters, so that it needs no query of its own.
+
+    Each title gives one row per combination of its own values, with each filter used or not.
+    Its repeated genres and countries count once. The rows are counted before they travel.
+    """
+
+    def choices(values: Column) -> Column:
+        used = F.transform(values, lambda v: F.struct(F.lit(True).alias("used"), v.alias("value")))
+        unused = F.array(F.struct(F.lit(False).alias("used"), F.try_element_at(F.slice(values, 1, 0), F.lit(1)).alias("value")))
+        return F.concat(unused, used)
+
+    values = {
+        "type": F.array_compact(F.array("type")), "release_year": F.array_compact(F.array(F.col("release_year").cast("long"))),
+        "genero": F.array_distinct(genre_tokens()), "pais": F.array_distinct(country_tokens()),
+    }
+    rows = clean.select(*(F.coalesce(values[f], F.array().cast("array<long>" if f == "release_year" else "array<string>")).alias(f) for f in FILTERS))
+    for name in FILTERS:
+        rows = rows.withColumn(name, F.explode(choices(F.col(name))))
+    names = F.concat_ws("+", *(F.when(F.col(f)["used"], F.lit(f)) for f in FILTERS))
+    rows = rows.select(names.alias("filters"), *(F.col(f)["value"].alias(f) for f in FILTERS))
+    return rows.groupBy("filters", *FILTERS).agg(F.count(F.lit(1)).cast("long").alias("n"))
 
 
 def top_actors(star: StarSchema) -> DataFrame:
@@ -295,19 +315,12 @@ def rating_distribution(clean: DataFrame) -> DataFrame:
     return clean.groupBy("rating", "type").agg(F.count(F.lit(1)).cast("long").alias("n"))
 
 
-def catalog_tenure_by_type(fact: DataFrame, dim_tipo: DataFrame) -> DataFrame:
+def catalog_tenure_by_type(clean: DataFrame) -> DataFrame:
     """Count, shortest, longest and mean catalog tenure in days per content type."""
     days = F.col("dias_no_catalogo")
-    per_key = fact.where(F.col("id_tipo").isNotNull()).groupBy("id_tipo").agg(
-        F.count(days).alias("n_dated"), F.min(days).alias("min_days"),
-        F.max(days).alias("max_days"), F.avg(days).alias("mean_days"),
-    )
-    return dim_tipo.join(per_key, "id_tipo", "left").select(
-        "type",
-        F.coalesce(F.col("n_dated"), F.lit(0)).cast("long").alias("n_dated"),
-        F.col("min_days").cast("long"),
-        F.col("max_days").cast("long"),
-        F.col("mean_days").cast("double"),
+    return clean.where(F.col("type").isNotNull()).groupBy("type").agg(
+        F.count(days).cast("long").alias("n_dated"), F.min(days).cast("long").alias("min_days"),
+        F.max(days).cast("long").alias("max_days"), F.avg(days).cast("double").alias("mean_days"),
     )
 
 
@@ -330,9 +343,9 @@ def quality_audit_report(raw: DataFrame, star: StarSchema) -> DataFrame:
     )
     wide = (
         keys.crossJoin(clean)
-        .crossJoin(_one_count(star.fato_titulo_genero, "genre_mentions"))
-        .crossJoin(_one_count(star.fato_titulo_pais, "country_mentions"))
-        .crossJoin(_one_count(star.fato_titulo_elenco, "cast_mentions"))
+        .crossJoin(_one_count(star.genre_mentions, "genre_mentions"))
+        .crossJoin(_one_count(star.country_mentions, "country_mentions"))
+        .crossJoin(_one_count(star.cast_mentions, "cast_mentions"))
     )
     wide = wide.select(*[F.col(c).cast("long") for c in wide.columns])
     return wide.unpivot([], wide.columns, "metric", "value")
@@ -340,9 +353,6 @@ def quality_audit_report(raw: DataFrame, star: StarSchema) -> DataFrame:
 
 # Relative standard deviation of the distinct-count sketch: 1%, so a 5% error is five sigma.
 DISTINCT_RSD = 0.01
-# Items the frequent-items sketch tracks; its count error stays below 3.5 / (2 ** 14) of all
-# mentions, well inside 0.001 of them.
-TOP_ITEMS_TRACKED = 10000
 # Rank accuracy of the quantile sketch: relative rank error 1 / 10000.
 QUANTILE_ACCURACY = 10000
 MINUTE_QUANTILES = [0.25, 0.5, 0.75, 0.9]
@@ -364,17 +374,12 @@ def approx_dimension_cardinalities(star: StarSchema) -> DataFrame:
 
 
 def approx_top_actors(star: StarSchema, k: int = 10) -> DataFrame:
-    """Estimated ``k`` most mentioned actors from a mergeable frequent-items sketch.
+    """The ``k`` most mentioned actors with their counts.
 
-    Each partition builds a bounded sketch and the sketches merge in one small final step;
-    no shuffle of mentions by actor takes place.
+    A bounded sketch loses actors when many are about equally frequent. Counts per actor,
+    summed before the shuffle, are exact and cost one row per actor and task.
     """
-    top = star.cast_mentions.agg(
-        F.expr(f"approx_top_k(ator, {int(k)}, {TOP_ITEMS_TRACKED})").alias("_top")
-    )
-    return top.select(F.inline("_top")).select(
-        F.col("item").alias("ator"), F.col("count").cast("long").alias("n_estimate")
-    )
+    return top_k(mention_counts(star.cast_mentions, "ator"), "ator", k=k).select("ator", F.col("n").alias("n_estimate"))
 
 
 def approx_movie_minutes_quantiles(clean: DataFrame) -> DataFrame:

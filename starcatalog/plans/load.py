@@ -16,6 +16,7 @@ from starcatalog.workspace import shared_dir
 
 QUARANTINE_FOLDER = "_quarantine"
 FACT_PARTITION = "ano_adicao"
+ASIDE = "__replaced_"
 
 
 def _counts(parts: list[tuple[str, DataFrame]]) -> DataFrame:
@@ -26,56 +27,106 @@ def _counts(parts: list[tuple[str, DataFrame]]) -> DataFrame:
     return out
 
 
-def star_from_exports(spark: SparkSession, exports: DataFrame, as_of: str | dt.date | Column | None) -> cat.StarSchema:
-    """The nine tables built from the well-formed records of the export files, in
-    (file_name, record_no) order. The cleaned titles, which every table reads, are
-    checkpointed once to the shared folder, so the files are parsed once for all nine."""
-    shared_dir(spark)
-    rows = exp.as_catalog_rows(exports, exp.scan_exports(exports))
-    clean = cat.clean_titles(rows, as_of).checkpoint()
-    return cat.star_from_clean(clean)
-
-
-def full_refresh(spark: SparkSession, exports: DataFrame, out_dir: str, as_of=None) -> DataFrame:
+def refresh_from_exports(exports: DataFrame, out_dir: str, as_of: str | dt.date | Column | None = None) -> cat.StarSchema:
     """Parse every export file, build the nine tables and write each as a headed CSV folder
-    under ``out_dir`` (replacing the earlier folder), with the quarantined records beside
-    them. Returns (table_name, n_rows) counted from the written folders.
+    under ``out_dir`` (replacing the earlier folder), with the quarantined records beside them.
 
-    Every run rewrites all nine folders, so a rerun after a stop leaves one complete set.
+    The split records and the cleaned titles are checkpointed, so the files are parsed once.
+    Every run rewrites all folders one after another; a rerun after a stop leaves one set.
     """
     out = out_dir.rstrip("/")
-    write_csv_table(exp.quarantine_records(exports), f"{out}/{QUARANTINE_FOLDER}")
-    star = star_from_exports(spark, exports, as_of)
-    written = []
+    shared_dir(exports.sparkSession)
+    records = exp.export_records(exports).checkpoint()
+    write_csv_table(exp.unbound_records(records), f"{out}/{QUARANTINE_FOLDER}")
+    rows = exp.as_catalog_rows(exports, exp.scan_records(records))
+    star = cat.StarSchema(cat.clean_titles(rows, as_of).checkpoint())
     for name, table in star.tables().items():
-        path = f"{out}/{name}"
-        write_csv_table(table, path)
-        written.append((name, read_csv_table(spark, path, table.schema)))
-    return _counts(written)
+        write_csv_table(table, f"{out}/{name}")
+    return star
+
+
+def full_refresh(spark: SparkSession, exports: DataFrame, out_dir: str, as_of=None) -> DataFrame:
+    """``refresh_from_exports``, returning (table_name, n_rows) counted from the written folders."""
+    star = refresh_from_exports(exports, out_dir, as_of)
+    return _counts([(n, read_csv_table(spark, f"{out_dir.rstrip('/')}/{n}", t.schema)) for n, t in star.tables().items()])
 
 
 def load_tables(spark: SparkSession, star: cat.StarSchema, database: str) -> DataFrame:
     """Store the nine tables as managed tables of ``database``; the fact is partitioned by
     year added (null years in a partition of their own).
 
-    Each table is first written complete under a staging name, then swapped in by a drop
-    and a rename in the catalog, so a reader finds the old table or the new one, never a
-    half-written mix. Returns (table_name, n_rows) read back from the stored tables.
+    Each table is written complete under a new name first. Then the old table moves aside, the
+    new one takes its name, and only then the old one is dropped. A run that stops in between
+    leaves the old table under its set-aside name, and the next run puts it back before it
+    starts. Returns (table_name, n_rows) read back from the stored tables.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    put_back(spark, database)
     run = uuid.uuid4().hex[:12]
-    stored = []
+    done = []
     for name, table in star.tables().items():
-        staging = f"`{database}`.`{name}__incoming_{run}`"
+        incoming = f"`{database}`.`{name}__incoming_{run}`"
         writer = table.write.mode("error").format("parquet")
         if name == "fato_titulos":
             writer = writer.partitionBy(FACT_PARTITION)
-        writer.saveAsTable(staging)
-        target = f"`{database}`.`{name}`"
-        spark.sql(f"DROP TABLE IF EXISTS {target}")
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
+        writer.saveAsTable(incoming)
+        swap_in(spark, database, name, run)
+        done.append((name, spark.table(f"{database}.{name}")))
+    return _counts(done)
+
+
+def swap_in(spark: SparkSession, database: str, name: str, run: str) -> None:
+    """Put the table that ``run`` wrote in the place of ``name``."""
+    target, aside = f"`{database}`.`{name}`", f"`{database}`.`{name}{ASIDE}{run}`"
+    replaced = spark.catalog.tableExists(f"{database}.{name}")
+    if replaced:
+        spark.sql(f"ALTER TABLE {target} RENAME TO {aside}")
+    else:
+        _move_unknown_folder(spark, database, name, run)
+    spark.sql(f"ALTER TABLE `{database}`.`{name}__incoming_{run}` RENAME TO {target}")
+    if name == "fato_titulos":
+        # The rename moves the folder; partitions are registered again at the new place.
+        spark.sql(f"ALTER TABLE {target} RECOVER PARTITIONS")
+    if replaced:
         if name == "fato_titulos":
-            # The rename moves the folder; partitions are registered again at the new place.
-            spark.sql(f"ALTER TABLE {target} RECOVER PARTITIONS")
-        stored.append((name, spark.table(f"{database}.{name}")))
-    return _counts(stored)
+            _move_partitions(spark, aside, f"{_place(spark, database)}/{name}{ASIDE}{run}")
+        spark.sql(f"DROP TABLE {aside}")
+
+
+def put_back(spark: SparkSession, database: str) -> None:
+    """Give tables that a stopped run left set aside their names back."""
+    tables = {t.name for t in spark.catalog.listTables(database)}
+    for table in sorted(tables):
+        name = table.partition(ASIDE)[0]
+        if ASIDE in table and name not in tables:
+            spark.sql(f"ALTER TABLE `{database}`.`{table}` RENAME TO `{database}`.`{name}`")
+            tables.add(name)
+            if name == "fato_titulos":
+                spark.sql(f"ALTER TABLE `{database}`.`{name}` RECOVER PARTITIONS")
+
+
+def _place(spark: SparkSession, database: str) -> str:
+    return spark.sql(f"DESCRIBE DATABASE `{database}`").where("info_name = 'Location'").first()["info_value"]
+
+
+def _move_partitions(spark: SparkSession, table: str, folder: str) -> None:
+    """Point a renamed fact's partitions, one a year, to its new folder.
+
+    They still point to the old one, where the new fact is, and dropping the table deletes them.
+    """
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        year = row["partition"].partition("=")[2]
+        value = year if year.lstrip("-").isdigit() else "null"
+        spark.sql(f"ALTER TABLE {table} PARTITION ({FACT_PARTITION} = {value}) SET LOCATION '{folder}/{row['partition']}'")
+
+
+def _move_unknown_folder(spark: SparkSession, database: str, name: str, run: str) -> None:
+    """Move a folder aside that has the table's place but that the catalog doesn't know.
+
+    A catalog that lives only as long as its session leaves such folders behind. They are kept.
+    """
+    place = _place(spark, database)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(place).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path(f"{place}/{name}")):
+        files.rename(path(f"{place}/{name}"), path(f"{place}/{name}{ASIDE}{run}"))

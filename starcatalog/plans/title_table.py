@@ -1,66 +1,23 @@
 """The current-title table: the kept titles with the change feed merged in.
 
-Layout of the table folder:
-
-* ``base``: the kept titles of the raw catalog, written once (the initial load);
-* ``changes``: appended batches of per-title winning changes, each row tagged with its batch;
-* ``compacted``: generations of folded winners, each with ``winners`` (one row per title) and
-  ``folded`` (the names of the change files it folded; its ``_SUCCESS`` commits the generation);
-* ``_checkpoint``: the offsets and state of a stream feeding the table, when one does.
-
-A merge appends the winning change per title of the merged changes. The current winner of a
-title is the maximum over all its appended winners (latest change time, then larger change
-id), an associative and idempotent rule: merging the same feed again, a re-delivered change
-or a replayed stream batch adds rows that do not move any maximum, so the table does not
-change, and nothing is ever deleted from the folder. Reading the table applies the winners to
-the base in one full outer join.
-
-Compaction keeps reads from growing with the number of appended batches: it folds the newest
-generation and every change file appended since into a new generation. Readers take the newest
-committed generation plus only the change files it did not fold. A compaction that stops
-half-way leaves an uncommitted folder that readers ignore; batches appended while it runs are
-simply not folded yet. Folded files stay in ``changes``, unread.
+The table's folder holds appended batches of per-title winning changes. The current winner of a
+title is the newest of its winners (latest change time, then larger change id). This rule does not
+depend on order or repetition, so merging the same feed again, a re-delivered change or a replayed
+stream batch changes nothing. Titles without changes come from the raw catalog as it is at the
+time of reading, so new titles appear without a merge.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcatalog.plans import changes as chg
 
-BATCH_COL = "_batch_id"
-# Batch tag of merges made outside a stream; stream batches carry their non-negative ids.
-BATCH_MERGE = -1
-COMPACTED = "compacted"
-
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
 
-def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs_path(spark, path)
-    return fs.exists(p)
-
-
-def initial_load(spark: SparkSession, kept: DataFrame, table_dir: str) -> None:
-    """Write the kept titles as the base, unless a complete base is already there."""
-    path = f"{table_dir.rstrip('/')}/base"
-    if exists(spark, f"{path}/_SUCCESS"):
-        return
-    kept.select(*chg.RECORD_COLUMNS).write.mode("overwrite").parquet(path)
-
-
-def append_winners(winners: DataFrame, table_dir: str, batch_id: int = BATCH_MERGE) -> None:
+def append_winners(winners: DataFrame, table_dir: str) -> None:
     """Append per-title winners (show_id, w) as one batch of the table's changes."""
-    winners.select("show_id", "w").withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode(
-        "append"
-    ).parquet(f"{table_dir.rstrip('/')}/changes")
+    winners.select("show_id", "w").write.mode("append").parquet(f"{table_dir.rstrip('/')}/changes")
 
 
 def merge_changes(changes: DataFrame, table_dir: str) -> None:
@@ -68,84 +25,7 @@ def merge_changes(changes: DataFrame, table_dir: str) -> None:
     append_winners(chg.winning_changes(changes), table_dir)
 
 
-def _subfolders(spark: SparkSession, path: str) -> list[str]:
-    p, fs = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
-
-
-def latest_generation(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
-    """Number and folder of the newest committed compaction, or None."""
-    root = f"{table_dir.rstrip('/')}/{COMPACTED}"
-    committed = []
-    for name in _subfolders(spark, root):
-        number = name.split("-", 1)[0]
-        if number.isdigit() and exists(spark, f"{root}/{name}/folded/_SUCCESS"):
-            committed.append((int(number), f"{root}/{name}"))
-    return max(committed) if committed else None
-
-
-def _file_name(path: str) -> str:
-    return path.rstrip("/").rsplit("/", 1)[-1]
-
-
-def _winner_sources(spark: SparkSession, table_dir: str):
-    """The newest generation, the names it folded, the change files appended after it, and
-    the winner tables to combine. The file names come from the listing Spark makes anyway
-    (one entry per file, not per row)."""
-    root = table_dir.rstrip("/")
-    generation = latest_generation(spark, root)
-    folded: set[str] = set()
-    parts = []
-    if generation is not None:
-        folded = {r.file for r in spark.read.parquet(f"{generation[1]}/folded").collect()}
-        parts.append(spark.read.parquet(f"{generation[1]}/winners").select("show_id", "w"))
-    changes = f"{root}/changes"
-    listed = spark.read.parquet(changes).inputFiles() if exists(spark, changes) else []
-    fresh = [f for f in listed if _file_name(f) not in folded]
-    if fresh:
-        parts.append(spark.read.parquet(*fresh).select("show_id", "w"))
-    return generation, folded, fresh, parts
-
-
-def _newest_per_title(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
-    if not parts:
-        return chg.winning_changes(spark.createDataFrame([], chg.CHANGE_SCHEMA))
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part)
-    return merged.groupBy("show_id").agg(F.max("w").alias("w"))
-
-
-def current_winners(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest winner per title over the newest generation and the batches appended after
-    it, reduced map-side."""
-    *_, parts = _winner_sources(spark, table_dir)
-    return _newest_per_title(spark, parts)
-
-
-def compact(spark: SparkSession, table_dir: str) -> int:
-    """Fold the newest generation and every change file appended since into a new generation.
-
-    Returns the number of change files folded by this run (0 when there was nothing new). The
-    table's rows do not change; later reads scan one row per changed title plus what is
-    appended afterwards.
-    """
-    root = table_dir.rstrip("/")
-    generation, folded, fresh, parts = _winner_sources(spark, root)
-    if not fresh:
-        return 0
-    number = generation[0] + 1 if generation else 1
-    target = f"{root}/{COMPACTED}/{number:010d}-{uuid.uuid4().hex}"
-    _newest_per_title(spark, parts).write.parquet(f"{target}/winners")
-    names = sorted(folded | {_file_name(f) for f in fresh})
-    # Written last: its _SUCCESS marker is what makes the generation visible to readers.
-    spark.createDataFrame([(n,) for n in names], "file string").coalesce(1).write.parquet(f"{target}/folded")
-    return len(fresh)
-
-
-def current_titles(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The table as it stands: base titles with the newest winning change per title."""
-    base = spark.read.parquet(f"{table_dir.rstrip('/')}/base")
-    return chg.apply_winners(base, current_winners(spark, table_dir))
+def current_titles(kept: DataFrame, table_dir: str) -> DataFrame:
+    """The table as it stands: kept titles with the newest winning change per title."""
+    merged = kept.sparkSession.read.parquet(f"{table_dir.rstrip('/')}/changes")
+    return chg.apply_winners(kept, merged.groupBy("show_id").agg(F.max("w").alias("w")))

@@ -14,7 +14,7 @@ no deep recursion in the Java regex engine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcatalog.plans.catalog import RECORD_COLUMNS
@@ -28,15 +28,16 @@ NA_TOKENS = [
 # Byte order mark that may precede the header.
 BOM = "\ufeff"
 
-# One record: quoted chunks and runs of other characters up to an unquoted line end (LF or
-# CRLF) or the end of the text. A lone CR inside a record is kept as text.
-RECORD_REGEX = r'((?:"[^"]*+"|(?:[^"\r\n]|\r(?!\n))++)*+)(?:\r?\n|$)'
-# One field of a record that is prefixed with a comma: the comma before the field, then
-# quoted chunks and runs of characters other than comma and quote. Every match consumes its
-# comma, so no match is empty and an empty first field is not skipped.
-FIELD_REGEX = r',((?:"[^"]*+"|[^,"]++)*+)'
-QUOTED_REGEX = r'^"[\s\S]*"$'
-INTEGER_REGEX = r"^[+-]?[0-9]+$"
+# A quote opens a quoted part only at the start of a field; elsewhere it is text. Doubled quotes
+# show as two quoted parts side by side. A quote that is never closed runs to the end.
+QUOTED_PART = r'(?:"[^"]*+(?:"|\z))++'
+# Text up to a comma or a line end (LF or CRLF); a lone CR is kept as text.
+PLAIN_PART = r"(?:[^,\r\n]++|\r(?!\n))*+"
+RECORD_REGEX = rf"((?:{QUOTED_PART})?+{PLAIN_PART}(?:,(?:{QUOTED_PART})?+{PLAIN_PART})*+)(?:\r?\n|\z)"
+# One field of a record that is prefixed with a comma. Every match consumes its comma, so no
+# match is empty and an empty first field is not skipped.
+FIELD_REGEX = rf",((?:{QUOTED_PART})?+[^,]*+)"
+INTEGER_REGEX = r"^[+-]?[0-9]+\z"
 
 REASON_FIELD_COUNT = "field_count"
 REASON_RELEASE_YEAR = "release_year"
@@ -63,9 +64,12 @@ def split_fields(record: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Field text with its enclosing quotes removed and doubled quotes made single."""
-    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
-    return F.when(field.rlike(QUOTED_REGEX), inner).otherwise(field)
+    """Field text without the quotes around its quoted start and with doubled quotes made single."""
+    quoted = F.regexp_extract(field, f"^({QUOTED_PART})", 1)
+    n_quotes = F.length(quoted) - F.length(F.replace(quoted, F.lit('"'), F.lit("")))
+    inner = F.substring(quoted, F.lit(2), F.length(quoted) - F.when(n_quotes % 2 == 0, 2).otherwise(1))
+    rest = F.substring(field, F.length(quoted) + 1, F.length(field))
+    return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
 
 def is_missing(cell: Column) -> Column:
@@ -89,26 +93,25 @@ def header_is_complete(header: Column) -> Column:
 
 
 def export_records(exports: DataFrame) -> DataFrame:
-    """One row per record of every file, header included at ``record_no`` 0.
+    """One row per record of every file, the header included at ``record_no`` 0.
 
-    Columns: file_id, file_name, exported_at, header (array of unquoted names), header_text,
-    record_no, raw_text, cells (array of unquoted cell texts), n_fields.
+    Columns: file_id, file_name, exported_at, header (array of unquoted names), record_no,
+    raw_text, cells (array of unquoted cell texts), n_fields. A file without any text has a
+    header row with empty text and no fields. The texts are split once; what reads the result
+    several times can checkpoint it.
     """
     text = F.regexp_replace(F.col("content"), "^" + BOM, "")
     files = exports.select("file_id", "file_name", "exported_at", split_records(text).alias("_records"))
-    files = files.select(
-        "file_id", "file_name", "exported_at", "_records",
-        F.transform(split_fields(F.get(F.col("_records"), 0)), unquote).alias("header"),
-        F.get(F.col("_records"), 0).alias("header_text"),
+    head = F.transform(split_fields(F.get(F.col("_records"), 0)), unquote)
+    records = files.select(
+        "file_id", "file_name", "exported_at", F.coalesce(head, F.array().cast("array<string>")).alias("header"),
+        F.posexplode_outer("_records").alias("_pos", "_text"),
     )
-    recs = files.select(
-        "file_id", "file_name", "exported_at", "header", "header_text",
-        F.posexplode("_records").alias("record_no", "raw_text"),
-    ).where(F.col("record_no") > 0)
-    return recs.select(
-        "file_id", "file_name", "exported_at", "header", "header_text",
-        F.col("record_no").cast("long").alias("record_no"), "raw_text",
-        F.transform(split_fields(F.col("raw_text")), unquote).alias("cells"),
+    return records.select(
+        "file_id", "file_name", "exported_at", "header",
+        F.coalesce(F.col("_pos"), F.lit(0)).cast("long").alias("record_no"),
+        F.coalesce("_text", F.lit("")).alias("raw_text"),
+        F.coalesce(F.transform(split_fields(F.col("_text")), unquote), F.array().cast("array<string>")).alias("cells"),
     ).withColumn("n_fields", F.size("cells").cast("long"))
 
 
@@ -134,61 +137,42 @@ def with_bound_columns(records: DataFrame) -> DataFrame:
     )
 
 
-def scan_exports(exports: DataFrame, with_file_name: bool = False) -> DataFrame:
+def scan_exports(exports: DataFrame) -> DataFrame:
     """Well-formed records of every file bound by header name: file_id, record_no and the
-    twelve catalog columns (and file_name when asked)."""
-    bound = with_bound_columns(export_records(exports))
-    cols = ["file_name", *SCAN_COLUMNS] if with_file_name else SCAN_COLUMNS
-    return bound.where("_well_formed").select(*cols)
+    twelve catalog columns."""
+    return scan_records(export_records(exports))
+
+
+def scan_records(records: DataFrame) -> DataFrame:
+    """Like ``scan_exports``, from records that are split already."""
+    return with_bound_columns(records.where("record_no > 0")).where("_well_formed").select(*SCAN_COLUMNS)
 
 
 def quarantine_records(exports: DataFrame) -> DataFrame:
     """Records that cannot be bound (field count) or carry a non-integer release year, plus
     one row per file whose header lacks or repeats a catalog column (record_no 0)."""
-    bound = with_bound_columns(export_records(exports))
-    reason = F.when(~F.col("_well_formed"), F.lit(REASON_FIELD_COUNT)).when(
-        F.col("_bad_year"), F.lit(REASON_RELEASE_YEAR)
-    )
-    bad = bound.select(
-        "file_id", "record_no", reason.alias("reason"), "n_fields", "raw_text"
-    ).where(F.col("reason").isNotNull())
-    return bad.unionByName(header_quarantine(exports))
+    return unbound_records(export_records(exports))
 
 
-def header_quarantine(exports: DataFrame) -> DataFrame:
-    text = F.regexp_replace(F.col("content"), "^" + BOM, "")
-    heads = exports.select("file_id", F.get(split_records(text), 0).alias("header_text"))
-    heads = heads.withColumn("header", F.transform(split_fields(F.coalesce("header_text", F.lit(""))), unquote))
-    return heads.where(~header_is_complete(F.col("header"))).select(
-        "file_id",
-        F.lit(0).cast("long").alias("record_no"),
-        F.lit(REASON_HEADER).alias("reason"),
-        F.when(F.col("header_text").isNull(), F.lit(0)).otherwise(F.size("header")).cast("long").alias("n_fields"),
-        F.coalesce("header_text", F.lit("")).alias("raw_text"),
+def unbound_records(records: DataFrame) -> DataFrame:
+    """Like ``quarantine_records``, from records that are split already."""
+    head = F.col("record_no") == 0
+    reason = (
+        F.when(head & ~header_is_complete(F.col("header")), REASON_HEADER)
+        .when(~head & ~F.col("_well_formed"), REASON_FIELD_COUNT)
+        .when(~head & F.col("_bad_year"), REASON_RELEASE_YEAR)
     )
+    return with_bound_columns(records).withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
 def file_audit(exports: DataFrame) -> DataFrame:
     """Per file: records, well-formed records, records quarantined by reason, header check.
 
     Records of one file are produced inside one task, so the per-file aggregate is reduced
-    to one row per file before its shuffle; files without records keep a row (outer explode).
+    to one row per file before its shuffle; a file without records keeps its header row.
     """
-    text = F.regexp_replace(F.col("content"), "^" + BOM, "")
-    files = exports.select("file_id", "file_name", split_records(text).alias("_records"))
-    files = files.select(
-        "file_id", "file_name", "_records",
-        F.transform(split_fields(F.coalesce(F.get(F.col("_records"), 0), F.lit(""))), unquote).alias("header"),
-    ).withColumn("header_ok", F.get(F.col("_records"), 0).isNotNull() & header_is_complete(F.col("header")))
-    recs = files.select(
-        "file_id", "file_name", "header", "header_ok",
-        F.posexplode_outer(F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))).alias("_i", "raw_text"),
-    )
-    recs = recs.withColumn("cells", F.transform(split_fields(F.col("raw_text")), unquote)).withColumn(
-        "n_fields", F.size("cells")
-    )
-    bound = with_bound_columns(recs)
-    has = F.col("raw_text").isNotNull()
+    bound = with_bound_columns(export_records(exports)).withColumn("header_ok", header_is_complete(F.col("header")))
+    has = F.col("record_no") > 0
     return bound.groupBy("file_id", "file_name", "header_ok").agg(
         F.count_if(has).cast("long").alias("records"),
         F.count_if(has & F.col("_well_formed")).cast("long").alias("well_formed"),
@@ -197,6 +181,19 @@ def file_audit(exports: DataFrame) -> DataFrame:
     ).select("file_id", "file_name", "records", "well_formed", "bad_field_count", "bad_year", "header_ok")
 
 
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.csv`` files of a folder as a table of whole files, for the functions above.
+
+    Files are identified by a hash of their path; the order in which they are listed does not
+    matter.
+    """
+    files = spark.read.option("pathGlobFilter", "*.csv").text(folder, wholetext=True)
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias("file_id"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("exported_at"), F.col("value").alias("content"),
+    )
+
+
 def as_catalog_rows(exports: DataFrame, scanned: DataFrame) -> DataFrame:
     """Parsed records in the shape of the raw catalog: a ``row_pos`` that follows
     (file_name, record_no) ascending, then the twelve record columns.

@@ -25,7 +25,7 @@ def start(changes_stream: DataFrame, table_dir: str, trigger: dict | None = None
     root = table_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        title_table.append_winners(batch, root, batch_id)
+        title_table.append_winners(batch, root)
 
     writer = (
         chg.winning_changes(changes_stream)

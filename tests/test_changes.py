@@ -81,57 +81,17 @@ def test_merge_into_table_twice_and_in_parts(spark, small_dir, scratch_dir):
 
     raw = jobs.catalog_rows(spark, small_dir)
     changes = jobs.catalog_changes(spark, small_dir)
+    kept = cat.kept_titles(raw)
     want = rows_of_spark(chg.upsert_changes(raw, changes))
     whole = os.path.join(scratch_dir, f"titles-{uuid.uuid4().hex}")
-    title_table.initial_load(spark, cat.kept_titles(raw), whole)
     for _ in range(2):
         title_table.merge_changes(changes, whole)
-        assert rows_of_spark(title_table.current_titles(spark, whole)) == want
+        assert rows_of_spark(title_table.current_titles(kept, whole)) == want
     parts = os.path.join(scratch_dir, f"titles-{uuid.uuid4().hex}")
-    title_table.initial_load(spark, cat.kept_titles(raw), parts)
     # Newer changes first, older ones after: the order of merges does not matter.
-    newer = changes.where("changed_at >= TIMESTAMP '2025-04-01 00:00:00'")
-    older = changes.where("changed_at < TIMESTAMP '2025-04-01 00:00:00'")
-    title_table.merge_changes(newer, parts)
-    title_table.merge_changes(older, parts)
-    assert rows_of_spark(title_table.current_titles(spark, parts)) == want
-
-
-def test_compaction_keeps_rows_and_stops_reading_folded_batches(spark, small_dir, scratch_dir):
-    import uuid
-
-    from starcatalog.plans import catalog as cat
-    from starcatalog.plans import title_table
-
-    raw = jobs.catalog_rows(spark, small_dir)
-    changes = jobs.catalog_changes(spark, small_dir)
-    want = rows_of_spark(chg.upsert_changes(raw, changes))
-    root = os.path.join(scratch_dir, f"titles-{uuid.uuid4().hex}")
-    title_table.initial_load(spark, cat.kept_titles(raw), root)
-    newer = changes.where("changed_at >= TIMESTAMP '2025-04-01 00:00:00'")
-    older = changes.where("changed_at < TIMESTAMP '2025-04-01 00:00:00'")
-    title_table.merge_changes(newer, root)
-    title_table.merge_changes(newer, root)
-    assert title_table.compact(spark, root) > 0
-    assert title_table.latest_generation(spark, root)[0] == 1
-    assert title_table.compact(spark, root) == 0
-    read = title_table.current_winners(spark, root).inputFiles()
-    assert read and all("/compacted/" in f for f in read)
-
-    # Older changes merged after the compaction must not override the compacted winners.
-    title_table.merge_changes(older, root)
-    assert rows_of_spark(title_table.current_titles(spark, root)) == want
-    assert title_table.compact(spark, root) > 0
-    assert title_table.latest_generation(spark, root)[0] == 2
-    assert rows_of_spark(title_table.current_titles(spark, root)) == want
-
-    # A generation without its committed file list (a stopped compaction) is ignored.
-    stray = os.path.join(root, "compacted", "0000000099-stopped", "winners")
-    spark.createDataFrame([], "show_id string").write.parquet(stray)
-    assert title_table.latest_generation(spark, root)[0] == 2
-    assert rows_of_spark(title_table.current_titles(spark, root)) == want
-
-
-def test_compaction_job_matches_sql(spark, folder):
-    con = duck_over(folder, ["catalog_rows", "catalog_changes"])
-    assert_same_rows(jobs.catalog_change_compaction(spark, folder), con, upsert_sql())
+    title_table.merge_changes(changes.where("changed_at >= TIMESTAMP '2025-04-01 00:00:00'"), parts)
+    title_table.merge_changes(changes.where("changed_at < TIMESTAMP '2025-04-01 00:00:00'"), parts)
+    assert rows_of_spark(title_table.current_titles(kept, parts)) == want
+    # Titles that the raw catalog gains later appear without a merge.
+    few = cat.kept_titles(raw.where("row_pos % 2 = 0"))
+    assert title_table.current_titles(few, parts).count() < len(want)

@@ -90,9 +90,31 @@ def test_odd_files(spark):
         "file_id long, file_name string, exported_at timestamp, content string",
     )
     check(spark, df)
+    bad = {(r["file_id"], r["record_no"]): r["raw_text"] for r in exp.quarantine_records(df).collect()}
+    assert bad[(3, 1)] == 's4,Movie,T,D,C,P,"May 1, 2020",2019,PG,90 min,G,desc,EXTRA'
     rows = {(r["file_id"], r["record_no"]): r for r in exp.scan_exports(df).collect()}
     assert rows[(1, 1)]["title"] == 'A "quoted", title'
     assert rows[(1, 1)]["description"] == "line one\r\nline two"
     assert rows[(2, 2)]["show_id"] is None and rows[(2, 2)]["release_year"] is None
     assert rows[(3, 3)]["release_year"] == 2020 and rows[(3, 3)]["description"] == " "
     assert rows[(4, 1)]["description"] == "d" and rows[(4, 1)]["release_year"] == -5
+
+
+def test_quotes_inside_fields_and_years_with_line_breaks(spark):
+    # Made-up export files for this test.
+    records = [
+        's1,Movie,5" disc,D,C,P,"May 1, 2020",2019,PG,90 min,G,"a ""b"" c"',
+        's2,Movie,"quoted"tail,D,C,P,x "y" z,2019,PG,90 min,G,d',
+        's3,Movie,T,D,C,P,M,"2020\n",PG,90 min,G,d',
+        's4,Movie,T,D,C,P,M,2021,PG,90 min,G,"never closed, to\nthe end',
+    ]
+    df = spark.createDataFrame(
+        [(1, "a.csv", dt.datetime(2025, 1, 1), HEADER + "\n" + "\n".join(records)), (2, "b.csv", dt.datetime(2025, 1, 1), "")],
+        "file_id long, file_name string, exported_at timestamp, content string",
+    )
+    check(spark, df)
+    rows = {r["show_id"]: r for r in exp.scan_exports(df).collect()}
+    assert rows["s1"]["title"] == '5" disc' and rows["s2"]["title"] == "quotedtail"
+    assert rows["s3"]["release_year"] is None
+    bad = {(r["file_id"], r["record_no"]): (r["reason"], r["raw_text"]) for r in exp.quarantine_records(df).collect()}
+    assert bad == {(1, 3): ("release_year", records[2]), (2, 0): ("header", "")}

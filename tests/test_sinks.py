@@ -63,3 +63,35 @@ def test_table_load_counts_and_partitions(spark, small_dir):
     parts = [r[0] for r in spark.sql("SHOW PARTITIONS loadtest.fato_titulos").collect()]
     assert any("__HIVE_DEFAULT_PARTITION__" in p for p in parts) == (star.fato_titulos.where("ano_adicao IS NULL").count() > 0)
     assert spark.table("loadtest.fato_titulos").columns[-1] == "ano_adicao"
+
+
+def test_stopped_swap_keeps_the_old_table(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS stopped")
+    spark.range(3).write.saveAsTable("stopped.dim_tipo")
+    # A run that stops after it moved the old table aside.
+    spark.sql(f"ALTER TABLE stopped.dim_tipo RENAME TO stopped.dim_tipo{load.ASIDE}abc")
+    load.put_back(spark, "stopped")
+    assert spark.table("stopped.dim_tipo").count() == 3
+
+
+def test_load_over_folders_of_another_session(spark, small_dir):
+    star = cat.build_star_schema(jobs.catalog_rows(spark, small_dir), "2025-01-01")
+    spark.sql("CREATE DATABASE IF NOT EXISTS leftover")
+    place = spark.sql("DESCRIBE DATABASE leftover").where("info_name = 'Location'").first()["info_value"]
+    # What a session with a catalog of its own leaves in the warehouse.
+    spark.range(2).write.parquet(f"{place}/dim_tipo")
+    counts = {r["table_name"]: r["n_rows"] for r in load.load_tables(spark, star, "leftover").collect()}
+    assert counts["dim_tipo"] == star.dim_tipo.count()
+
+
+def test_csv_folder_gives_the_rows_of_the_same_texts(spark, small_dir, scratch_dir):
+    exports = jobs.catalog_exports(spark, small_dir).collect()
+    folder = os.path.join(scratch_dir, "raw-csv")
+    os.makedirs(folder)
+    for r in exports:
+        with open(os.path.join(folder, r["file_name"]), "w", encoding="utf-8", newline="") as file:
+            file.write(r["content"])
+    got = rows_of_spark(jobs.csv_folder_to_star_schema(spark, folder, os.path.join(scratch_dir, "from-csv"), "2025-01-01"))
+    df = jobs.catalog_exports(spark, small_dir)
+    star = cat.build_star_schema(exp.as_catalog_rows(df, exp.scan_exports(df)), "2025-01-01")
+    assert got == rows_of_spark(cat.denormalized_titles(star).select(*jobs.csv_folder_to_star_schema(spark, folder).columns))
