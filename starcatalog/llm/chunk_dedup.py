@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 from pyspark.sql.types import _parse_datatype_string as parse_type
 
+from ..workspace import stored
 from . import spans
 from .rolling import cut_points
 from .texts import flat_bytes, map_texts
-from .stored import stored
 
 MEAN, LEAST, MOST = 32, 16, 256
 # Shorter runs of repeated chunks stay: set phrases, licence lines and chance matches.

@@ -13,7 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .stored import stored
+from ..workspace import stored
+
 
 WINDOW = 13
 RUN = 4  # words that are hashed together

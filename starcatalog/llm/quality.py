@@ -84,7 +84,7 @@ def fit_pairs(found: np.ndarray, good: np.ndarray, seed: int = 7) -> PairwiseMod
     """
     low, high = np.flatnonzero(~good), np.flatnonzero(good)
     if not len(low) or not len(high):
-        return PairwiseModel(np.zeros(found.shape[1] if found.ndim == 2 else 1), -1.0, 1.0)
+        return PairwiseModel(np.zeros(found.shape[1]), -1.0, 1.0)
     rng = np.random.default_rng(seed)
     gaps = found[rng.choice(high, PAIRS)] - found[rng.choice(low, PAIRS)]
     weights = np.zeros(found.shape[1])
@@ -109,7 +109,7 @@ def fit(df: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc
     chosen = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
     source = df.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text")).join(chosen, "doc_id")
     rows = add_features(source, "text", ("doc_id", "quality")).toPandas().sort_values("doc_id")
-    found = np.array(rows["features"].tolist(), dtype=float).reshape(len(rows), -1)
+    found = np.array(rows["features"].tolist(), dtype=float).reshape(len(rows), len(features(b"")))
     return fit_pairs(found, rows["quality"].to_numpy() == 1)
 
 

@@ -37,11 +37,13 @@ def cut_points(data: np.ndarray, offsets: np.ndarray, mean: int, least: int, mos
     if not len(data):
         return np.zeros(0, np.int64)
     found = np.flatnonzero((gear_hashes(data) >> np.uint32(32 - int(mean).bit_length() + 1)) == 0) + 1
-    found = found[np.diff(found, prepend=-most) >= least]
     starts = offsets[:-1][np.diff(offsets) > 0]
+    text = np.searchsorted(starts, found, side="right") - 1
     # The hash near the start of a text still covers bytes of the text before it.
-    into = found - starts[np.searchsorted(starts, found, side="right") - 1]
-    cuts = np.union1d(starts, found[(into >= max(least, WINDOW)) & (found < len(data))])
+    own = (found - starts[text] >= WINDOW) & (found < len(data))
+    found, text = found[own], text[own]
+    apart = (np.diff(found, prepend=-1) >= least) | (np.diff(text, prepend=-1) > 0)
+    cuts = np.union1d(starts, found[apart & (found - starts[text] >= least)])
     lengths = np.diff(cuts, append=len(data))
     extra = (lengths - 1) // most
     if extra.any():

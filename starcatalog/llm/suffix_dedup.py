@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 from pyspark.sql.types import _parse_datatype_string as parse_type
 
+from ..workspace import stored
 from . import spans
 from .rolling import anchors
-from .stored import stored
 from .suffix_array import common_prefixes, suffix_array
 from .texts import flat_bytes, map_texts
 

@@ -20,8 +20,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..workspace import run_dir
-from .stored import stored
+from ..workspace import run_dir, stored
 
 MAGIC = b"\x1f\x8b\x08"
 READ_BYTES = 1 << 20
