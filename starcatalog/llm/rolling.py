@@ -63,34 +63,36 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - (width - size)], values[width - size :]) if width > size else values
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, gram: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of byte grams such that every ``length`` bytes of a text hold one.
+def anchors(data: np.ndarray, offsets: np.ndarray, gram: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of string starts with a common anchor: first start, number of starts, anchor's hash.
 
-    A gram is an anchor if its hash is the least in any run of ``length`` bytes around it. So
-    equal strings of this length have the same anchors. Ties are all kept.
+    Every string of ``length`` bytes within a text has one anchor, the gram in it with the least
+    hash, the first one of equals. So equal strings have equal anchors.
     """
     width = length - gram + 1
     if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    # A polynomial over the gram as the difference of two prefixes would need modular powers; a
-    # gram is instead put together from parts of 1, 2, 4... bytes.
-    table = np.random.default_rng(77).integers(1, 2**63, 256, dtype=np.uint64)
-    part, hashes, size, done = table[data], None, 1, 0
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    # A gram's hash is put together from hashes of 1, 2, 4... bytes.
+    part, hashes, size, done = np.random.default_rng(77).integers(1, 2**63, 256, dtype=np.uint64)[data], None, 1, 0
     while done < gram:
         if gram & size:
             ahead = part[done:]
             hashes = ahead if hashes is None else (hashes[: len(ahead)] * np.uint64(0x9E3779B97F4A7C15)) ^ (ahead >> np.uint64(29)) ^ ahead
             done += size
-        part = part[:-size] * np.uint64(0xD6E8FEB86659FD93 + 2 * size) + (part[size:] ^ (part[size:] >> np.uint64(31)))
-        size *= 2
+        if done < gram:
+            part = part[:-size] * np.uint64(0xD6E8FEB86659FD93 + 2 * size) + (part[size:] ^ (part[size:] >> np.uint64(31)))
+            size *= 2
     hashes = hashes[: len(data) - gram + 1]
-    hashes = hashes ^ (hashes >> np.uint64(32))
-    # Grams that reach into the next text are none.
-    ends = offsets[1:-1]
-    if len(ends):
-        over = (ends[:, None] - np.arange(1, gram)).ravel()
-        hashes[over[(over >= 0) & (over < len(hashes))]] = np.uint64(2**64 - 1)
-    least = _sliding(hashes, width, np.minimum)
-    around = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
-    found = np.flatnonzero((_sliding(around, width, np.maximum) == hashes) & (hashes != np.uint64(2**64 - 1)))
-    return found, hashes[found].view(np.int64)
+    # The place in the lower half tells which gram is the least.
+    placed = ((hashes ^ (hashes >> np.uint64(32))) << np.uint64(32)) | np.arange(len(hashes), dtype=np.uint64)
+    least = (_sliding(placed, width, np.minimum) & np.uint64(2**32 - 1)).astype(np.int64)
+    inside = np.zeros(len(data) + 1, np.int8)
+    long = np.diff(offsets) >= length
+    np.add.at(inside, offsets[:-1][long], 1)
+    np.add.at(inside, offsets[1:][long] - length + 1, -1)
+    starts = np.flatnonzero(np.cumsum(inside[: len(least)], dtype=np.int8))
+    if not len(starts):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    least = least[starts]
+    first = np.flatnonzero((np.diff(least, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
+    return starts[first], np.diff(first, append=len(starts)), hashes[least[first]].view(np.int64)

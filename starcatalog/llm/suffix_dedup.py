@@ -32,16 +32,17 @@ MOST_AROUND = 15_000
 
 
 def _anchors(df: DataFrame, length: int) -> DataFrame:
-    """(doc_id, anchor, start) for texts (doc_id, text)."""
-    kind = parse_type("array<struct<anchor: long, start: int>>")
+    """(doc_id, anchor, start, size) for texts (doc_id, text): the bytes of all strings around
+    one anchor."""
+    kind = parse_type("array<struct<anchor: long, start: int, size: int>>")
 
     def start():
         def run(texts: pa.Array) -> list[pa.Array]:
             data, offsets = flat_bytes(texts)
-            places, hashes = anchors(data, offsets, min(GRAM, length), length)
+            places, counts, hashes = anchors(data, offsets, min(GRAM, length), length)
             bounds = np.searchsorted(places, offsets)
             places = places - np.repeat(offsets[:-1], np.diff(bounds))
-            rows = pa.StructArray.from_arrays([pa.array(hashes), pa.array(places, pa.int32())], ["anchor", "start"])
+            rows = pa.StructArray.from_arrays([pa.array(hashes), pa.array(places, pa.int32()), pa.array(counts + length - 1, pa.int32())], ["anchor", "start", "size"])
             return [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), rows)]
 
         return run
@@ -66,14 +67,11 @@ def repeated_spans(df: DataFrame, text: str = "text", doc_id: str = "doc_id", le
 
     found = _anchors(different, length)
     repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    wanted = found.join(repeated, "anchor").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "anchor"))).alias("wanted"))
-    lead = length - min(GRAM, length)
-    begin = F.greatest(F.col("at.start") - lead, F.lit(0))
+    wanted = found.join(repeated, "anchor").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "size", "anchor"))).alias("wanted"))
     around = (
         different.join(wanted, "doc_id")
-        .select("doc_id", F.col("text").cast("binary").alias("raw"), F.explode("wanted").alias("at"))
-        .select("doc_id", F.col("at.anchor").alias("anchor"), begin.alias("start"), F.substring("raw", begin + 1, F.col("at.start") + length - begin).alias("bytes"))
-        .where(F.octet_length("bytes") >= length)
+        .select("doc_id", F.col("text").cast("binary").alias("raw"), F.inline("wanted"))
+        .select("doc_id", "anchor", "start", F.substring("raw", F.col("start") + 1, F.col("size")).alias("bytes"))
     )
     around = stored(around, "repeated-surroundings")
     place = F.struct("doc_id", "start")
