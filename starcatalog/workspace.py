@@ -43,5 +43,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     planner knows the table's size, so that it broadcasts small tables only.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
