@@ -2,9 +2,9 @@
 
 The stream arrives in ``row_pos`` order in batches of any size. Per ``show_id`` the state
 store remembers that the key was seen; the first batch that holds a key emits its record
-with the smallest ``row_pos`` and later re-sends are dropped. A key's rows of one batch
-reach the state function as Arrow batches, so a key with a large share of the rows is
-scanned chunk by chunk and never held whole in memory.
+with the smallest ``row_pos`` and later re-sends are dropped. Every task first reduces its rows
+to one per key and Arrow batch, so a key with a large share of the rows sends few of them to the
+task that holds its state.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,13 @@ from starcatalog.plans import catalog as cat
 SEEN_STATE = "row_pos long"
 
 
+def _first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each batch, the smallest-``row_pos`` record per key; null is a key like any other."""
+    for batch in batches:
+        first = pa.Table.from_batches([batch]).group_by("show_id").aggregate([("row_pos", "min")])
+        yield batch.filter(pc.is_in(batch["row_pos"], value_set=first["row_pos_min"]))
+
+
 def _keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit the smallest-``row_pos`` record of a key the first time the key is seen."""
     if state.exists:
@@ -47,7 +56,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def first_records(raw_stream: DataFrame) -> DataFrame:
     """The first record per show_id (exact text, nulls one key) of a raw catalog stream."""
     raw = cat.raw_records(raw_stream)
-    return raw.groupBy("show_id").applyInPandasWithState(
+    return raw.mapInArrow(_first_of_each, raw.schema).groupBy("show_id").applyInPandasWithState(
         _keep_first,
         outputStructType=raw.schema,
         stateStructType=SEEN_STATE,
