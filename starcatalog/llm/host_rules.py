@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from ..workspace import shared_dir
+from ..workspace import shared_dir, stored
 from .texts import map_texts
 
 SYMBOLS = b"#*$%&|<>"
@@ -80,9 +80,10 @@ def judge(df: DataFrame, host: str = "source", most_failing: float = 0.5, text:
     shared_dir(df.sparkSession)
     # Read twice, for the hosts and for the result; a few numbers a row, so the texts are read once.
     counted = count_texts(source, keep=("doc_id", "host")).withColumn("base_failed", failed).checkpoint()
-    verdicts = host_verdicts(counted, most_failing)
+    # Stored, so that the planner knows its size and leaves the rows of a large host where they are.
+    verdicts = stored(host_verdicts(counted, most_failing).select("host", "rejected"), "host-verdicts")
     return (
-        counted.join(verdicts.select("host", "rejected"), "host", "left")
+        counted.join(verdicts, "host", "left")
         .select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & ~F.coalesce("rejected", F.lit(False))).alias("kept"))
     )
 
