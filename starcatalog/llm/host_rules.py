@@ -21,6 +21,8 @@ SYMBOLS = b"#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
+# Running text has next to none; tables, markup remains and garbled pages have many.
+MOST_SYMBOLS_PERCENT = 10
 
 
 def count_text(text: bytes) -> tuple[int, int, int, int, int]:
@@ -69,22 +71,25 @@ def count_texts(df: DataFrame, text: str = "text", keep: Sequence[str] = ("doc_i
 def judge(df: DataFrame, host: str = "source", most_failing: float = 0.5, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row per document: its counts, ``base_failed``, and ``kept``, the verdict on it.
 
-    A document fails by itself with fewer than 50 words or more than half of them in repeated
-    windows. A host is rejected, with all its documents, when its shrunk failure rate is above
-    ``most_failing``. The prior is a beta distribution with the mean and the variance of the
+    ``base_failed`` tells of fewer than 50 words or more than half of them in repeated windows. A
+    document fails by that, or by more than one symbol to ten words. Word lengths and repeated
+    lines are counted but not judged: among documents that pass, labelled good ones have them as
+    the others do. A host is rejected, with all its documents, when its shrunk failure rate is
+    above ``most_failing``. The prior is a beta distribution with the mean and the variance of the
     hosts' own rates. Documents without a host are judged by themselves only. Repeated rows are
     judged each; an empty table gives an empty result.
     """
     source = df.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{host}`").alias("host"), F.col(f"`{text}`").alias("text"))
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
+    base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
+    failed = F.col("base_failed") | (100 * F.col("n_symbols") > MOST_SYMBOLS_PERCENT * F.col("n_words"))
     shared_dir(df.sparkSession)
     # Read twice, for the hosts and for the result; a few numbers a row, so the texts are read once.
-    counted = count_texts(source, keep=("doc_id", "host")).withColumn("base_failed", failed).checkpoint()
+    counted = count_texts(source, keep=("doc_id", "host")).withColumn("base_failed", base_failed).withColumn("failed", failed).checkpoint()
     # Stored, so that the planner knows its size and leaves the rows of a large host where they are.
     verdicts = stored(host_verdicts(counted, most_failing).select("host", "rejected"), "host-verdicts")
     return (
         counted.join(verdicts, "host", "left")
-        .select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & ~F.coalesce("rejected", F.lit(False))).alias("kept"))
+        .select("doc_id", *COUNTS, "base_failed", (~F.col("failed") & ~F.coalesce("rejected", F.lit(False))).alias("kept"))
     )
 
 
@@ -93,7 +98,7 @@ def host_verdicts(counted: DataFrame, most_failing: float) -> DataFrame:
     hosts = (
         counted.where(F.col("host").isNotNull())
         .groupBy("host")
-        .agg(F.count("*").alias("n"), F.count_if("base_failed").alias("failures"))
+        .agg(F.count("*").alias("n"), F.count_if("failed").alias("failures"))
     )
     own = F.col("failures") / F.col("n")
     mean, spread = F.col("mean"), F.greatest(F.col("spread"), F.lit(1e-6))

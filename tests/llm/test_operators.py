@@ -204,6 +204,17 @@ def test_host_rules(spark, empty):
     assert host_rules.judge(empty).count() == 0
 
 
+def test_symbols_fail_documents_and_count_against_their_host(spark):
+    good = " ".join(f"word{i}" for i in range(60))
+    # Made-up garbled text: 7 symbols to 60 words are too many, 6 are not.
+    garbled, nearly = good.replace("word1", "#ord1", 7), good.replace("word1", "#ord1", 6)
+    rows = [(i, good, "fine") for i in range(20)] + [(30, garbled, "fine"), (31, nearly, "fine"), (32, garbled, None)]
+    rows += [(100 + i, garbled, "poor") for i in range(30)] + [(200, good, "poor")]
+    got = {r.doc_id: r for r in host_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert {i for i, r in got.items() if r.kept} == {*range(20), 31}
+
+
 def test_quality_on_held_out_texts(spark, empty):
     rng = random.Random(2)
     good = [sentence(rng, 80) for _ in range(150)]
