@@ -67,9 +67,20 @@ def repeated_spans(df: DataFrame, text: str = "text", doc_id: str = "doc_id", le
 
     found = _anchors(different, length)
     repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    wanted = found.join(repeated, "anchor").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "size", "anchor"))).alias("wanted"))
+    whole = copies.select("doc_id", F.lit(0).alias("start"), F.col("size").alias("stop"))
+    every = repeated_around(different, found.join(repeated, "anchor"), length).unionByName(whole)
+    return stored(every.groupBy("doc_id").agg(spans.merged(F.collect_list(F.struct("start", "stop"))).alias("spans")), "repeated-spans")
+
+
+def repeated_around(texts: DataFrame, found: DataFrame, length: int) -> DataFrame:
+    """(doc_id, start, stop) covered by ``length``-byte strings that occur earlier around an equal anchor.
+
+    ``found`` has (doc_id, anchor, start, size), the bytes around each anchor in ``texts``
+    (doc_id, text), at least ``length`` of them. What reaches beyond a text is cut off.
+    """
+    wanted = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "size", "anchor"))).alias("wanted"))
     around = (
-        different.join(wanted, "doc_id")
+        texts.join(wanted, "doc_id")
         .select("doc_id", F.col("text").cast("binary").alias("raw"), F.inline("wanted"))
         .select("doc_id", "anchor", "start", F.substring("raw", F.col("start") + 1, F.col("size")).alias("bytes"))
     )
@@ -88,10 +99,7 @@ def repeated_spans(df: DataFrame, text: str = "text", doc_id: str = "doc_id", le
     sharded = pieces.join(met.where(F.col("n") <= MOST_AROUND), "anchor", "left_semi").select(shard, "doc_id", "start", "bytes")
     by_suffix = sharded.groupBy("shard").applyInArrow(lambda found: repeated_in_shard(found, length), "doc_id long, start int, stop int")
     by_digest = _by_digest(pieces.join(met.where(F.col("n") > MOST_AROUND), "anchor", "left_semi"), length)
-
-    whole = copies.select("doc_id", F.lit(0).alias("start"), F.col("size").alias("stop"))
-    every = again.unionByName(by_suffix).unionByName(by_digest).distinct().unionByName(whole)
-    return stored(every.groupBy("doc_id").agg(spans.merged(F.collect_list(F.struct("start", "stop"))).alias("spans")), "repeated-spans")
+    return again.unionByName(by_suffix).unionByName(by_digest).distinct()
 
 
 def _by_digest(pieces: DataFrame, length: int) -> DataFrame:

@@ -161,6 +161,24 @@ def test_chunk_dedup_finds_shared_passages_and_leaves_clean_texts(docs, empty):
     assert chunk_dedup.repeated_spans(empty).count() == 0
 
 
+def test_chunk_dedup_measures_passages_past_their_outer_chunks(spark):
+    rng = random.Random(8)
+
+    def letters(n):
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+
+    passages = [letters(300) for _ in range(150)]
+    texts = [letters(200) + p + letters(200) for p in passages * 2] + ["short copy"] * 2 + [letters(200) + "short copy"]
+    # Equal strings of 80 bytes are too short, wherever they are cut.
+    texts += [letters(200) + p[100:180] + letters(200) for p in passages]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: [(s.start, s.stop) for s in r.spans] for r in chunk_dedup.repeated_spans(rows).collect()}
+    assert got.pop(301) == [(0, 10)]
+    assert set(got) <= set(range(150, 300)) and len(got) >= 149
+    # A byte or two beyond a passage may be equal by chance.
+    assert all(start >= 195 and stop <= 505 for found in got.values() for start, stop in found)
+
+
 def test_text_without_spans(spark):
     df = spark.createDataFrame([("añbcdef", [(4, 6), (0, 1), (5, 7)])], "text string, found array<struct<start: int, stop: int>>")
     row = df.withColumn("spans", spans.merged(df.found)).select(spans.without(df.text, spans.merged(df.found)).alias("kept"), spans.total(spans.merged(df.found)).alias("n")).first()
