@@ -35,6 +35,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 MIDDLE, MARGIN = 32, 16
 SAMPLE_TEXTS = 600
 SAMPLE_WINDOWS = 4_000
+LONGEST_SAMPLED = 20_000
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -98,8 +99,23 @@ def tags_of(spans: list[Span], length: int) -> np.ndarray:
     return tags
 
 
-def train(texts: Sequence[str]) -> Tagger | None:
-    """A tagger for the spans that the rules mark in these texts; None if they mark none."""
+def drawn(held: np.ndarray, most: int) -> np.ndarray:
+    """At most ``most`` places in ``held``, drawn at random. True ones go first, up to half of them,
+    or more if there are too few others."""
+    if len(held) <= most:
+        return np.arange(len(held))
+    places = np.random.default_rng(0).permutation(len(held))
+    holding, others = places[held[places]], places[~held[places]]
+    holding = holding[: max(most - most // 2, most - len(others))]
+    return np.sort(np.concatenate([holding, others[: most - len(holding)]]))
+
+
+def train(texts: Sequence[str], sample_windows: int = SAMPLE_WINDOWS) -> Tagger | None:
+    """A tagger for the spans that the rules mark in these texts; None if they mark none.
+
+    It learns from at most ``sample_windows`` windows, drawn from all texts, half of them with
+    spans where there are enough.
+    """
     codes, tags = [], []
     for text in texts:
         cut, starts = windows(text)
@@ -109,16 +125,24 @@ def train(texts: Sequence[str]) -> Tagger | None:
     if not any(t.any() for t in tags):
         return None
     tagger = Tagger(2 * len(KINDS) + 1)
-    tagger.fit(np.concatenate(codes, axis=1)[:, :SAMPLE_WINDOWS], np.concatenate(tags, axis=1)[:, :SAMPLE_WINDOWS])
+    every = np.concatenate(tags, axis=1)
+    chosen = drawn(every.any(axis=0), sample_windows)
+    tagger.fit(np.concatenate(codes, axis=1)[:, chosen], every[:, chosen])
     return tagger
 
 
-def train_on(df: DataFrame, text: str = "text", doc_id: str = "doc_id", sample_texts: int = SAMPLE_TEXTS) -> Tagger | None:
-    """Train on at most ``sample_texts`` texts with a digit or an @, those with the least id hashes."""
+def train_on(
+    df: DataFrame, text: str = "text", doc_id: str = "doc_id", sample_texts: int = SAMPLE_TEXTS,
+    sample_windows: int = SAMPLE_WINDOWS, longest_text: int = LONGEST_SAMPLED,
+) -> Tagger | None:
+    """Train on at most ``sample_texts`` texts with a digit or an @, those with the least id hashes.
+
+    Texts of more than ``longest_text`` characters are not sampled, because one could weigh as much
+    as all others. Of the sampled texts, at most ``sample_windows`` windows are learned from.
+    """
     held = df.select(F.xxhash64(f"`{doc_id}`").alias("order"), F.col(f"`{text}`").alias("text")).where(F.col("text").rlike("[0-9@]"))
-    # The parts that matter; a very long text would otherwise weigh as much as all others.
-    short = held.where(F.length("text") <= 20_000)
-    return train([row.text for row in short.orderBy("order", "text").limit(sample_texts).collect()])
+    short = held.where(F.length("text") <= longest_text)
+    return train([row.text for row in short.orderBy("order", "text").limit(sample_texts).collect()], sample_windows)
 
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:

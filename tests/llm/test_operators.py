@@ -277,6 +277,17 @@ def test_tagger_on_held_out_texts_and_redaction(spark, docs, empty):
     assert pii.train_on(docs.where("doc_id < 5")) is None and pii.find(empty, None).count() == 0
 
 
+def test_tagger_learns_spans_though_the_first_text_is_full_of_numbers():
+    texts = made_up_contacts()
+    numbers = " ".join(str(i) for i in range(40_000))
+    tagger = pii.train([numbers, *texts[:180]])
+    assert any(pii.tagged_spans(texts[180:], tagger))
+    held = np.arange(10_000) >= 9_900
+    chosen = pii.drawn(held, 400)
+    assert len(set(chosen.tolist())) == 400 and held[chosen].sum() == 100 and chosen[150] > 2_000
+    assert pii.drawn(~held, 400).size == 400 and held[pii.drawn(~held, 400)].sum() == 100
+
+
 def test_archives_are_read_whole_in_any_ranges(spark):
     rng = random.Random(3)
     html = [sentence(rng, 300) for _ in range(40)] + [None, "", "same", "same"] + ["".join(chr(rng.randrange(32, 0x2000)) for _ in range(60_000))]
