@@ -12,10 +12,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, chunk_dedup, decontamination, host_rules, pii, prefix_counts, quality, simhash, spans, suffix_dedup, warc
+from . import bpe, byte_bpe, chunk_dedup, decontamination, host_rules, pii, prefix_counts, quality, simhash, spans, suffix_dedup, warc
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 TOKEN_LIMIT = 512
 TRAINING_FOLDS = 5
 
@@ -38,6 +39,15 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def byte_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, digests of its byte-level token ids and of the bytes they decode to."""
+    ranks = tokenizer_source(MULTILINGUAL_RANKS)
+    encoded = byte_bpe.encode(table(spark, data_dir, "documents"), ranks)
+    measured = encoded.select("doc_id", "ids", "offsets", F.size("ids").cast("long").alias("n_tokens"), F.sha2(byte_bpe.packed("ids"), 256).alias("ids_sha256"))
+    decoded = byte_bpe.decode(measured, ranks, keep=("doc_id", "n_tokens", "ids_sha256"))
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """A fifth of the documents, by a checksum of their ids, that no model learns from."""
     return F.crc32(F.col(doc_id).cast("string")) % TRAINING_FOLDS == 0

@@ -18,12 +18,16 @@ SLICE_BYTES = 2_000_000
 TextFunction = Callable[[pa.Array], Sequence[pa.Array]]
 
 
+def runs(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """(offset, length) of consecutive runs of rows whose sizes add up to about ``most``."""
+    groups = np.cumsum(sizes) // most
+    starts = np.flatnonzero(np.diff(groups, prepend=-1))
+    yield from zip(starts.tolist(), np.diff(starts, append=len(sizes)).tolist(), strict=True)
+
+
 def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """(offset, length) of consecutive runs of rows that hold about SLICE_BYTES together."""
-    sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
-    groups = np.cumsum(sizes) // SLICE_BYTES
-    starts = np.flatnonzero(np.diff(groups, prepend=-1))
-    yield from zip(starts.tolist(), np.diff(starts, append=len(texts)).tolist(), strict=True)
+    yield from runs(np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64), SLICE_BYTES)
 
 
 def map_texts(
