@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, byte_bpe, chunk_dedup, decontamination, host_rules, pii, prefix_counts, quality, simhash, spans, suffix_dedup, warc
+from . import bpe, byte_bpe, chunk_dedup, collocations, decontamination, host_rules, pii, prefix_counts, quality, simhash, spans, suffix_dedup, warc
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -48,6 +48,11 @@ def byte_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, the phrases of two and three words that hold together most."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """A fifth of the documents, by a checksum of their ids, that no model learns from."""
     return F.crc32(F.col(doc_id).cast("string")) % TRAINING_FOLDS == 0
