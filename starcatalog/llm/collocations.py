@@ -26,7 +26,6 @@ from .texts import runs
 BREAKS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
 SEPARATOR = np.isin(np.arange(256), np.frombuffer(BREAKS + BLANKS, np.uint8))
 BREAK = np.isin(np.arange(256), np.frombuffer(BREAKS, np.uint8))
-TO_SPACES = bytes(32 if parts else b for b, parts in enumerate(SEPARATOR))
 
 # Texts whose phrases are counted together before they are sent on.
 COUNTED_BYTES = 8_000_000
@@ -80,17 +79,16 @@ def phrase_counts(langs: pa.Array, texts: list[bytes], longest: int, proposed: P
     all in ``counted`` are left out, and then so are single words. None stands for every phrase.
     The empty phrase counts the words.
     """
-    raw = b"\n".join([*texts, b""]).lower()  # bytes: only A-Z
-    flat = np.frombuffer(raw, np.uint8)
+    flat = np.frombuffer(b"\n".join([*texts, b""]).lower(), np.uint8)  # bytes: only A-Z
     inside = ~SEPARATOR[flat]
-    starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+    edges = np.flatnonzero(np.diff(inside, prepend=False))  # a text ends in a separator
+    starts, stops = edges[::2], edges[1::2]
     if not len(starts):
         return
-    words = raw.translate(TO_SPACES).split()
-    known = {word: i for i, word in enumerate(dict.fromkeys(words))}
-    ids = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-    vocabulary = pa.array(list(known), pa.binary())
-    hashes = np.fromiter((xxhash.xxh64_intdigest(word, SEED) for word in known), np.uint64, len(known))[ids]
+    offsets = np.concatenate([[0], np.cumsum(stops - starts)]).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(flat[inside])]).dictionary_encode()
+    ids, vocabulary = np.asarray(words.indices, np.int64), words.dictionary
+    hashes = np.fromiter((xxhash.xxh64_intdigest(word, SEED) for word in vocabulary.to_pylist()), np.uint64, len(vocabulary))[ids]
     piece = np.cumsum(BREAK[flat], dtype=np.int32)[starts]
     ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
     names = langs.dictionary_encode()
@@ -99,16 +97,20 @@ def phrase_counts(langs: pa.Array, texts: list[bytes], longest: int, proposed: P
 
     def rows(chosen: np.ndarray, size: int) -> pa.RecordBatch:
         """The distinct phrases of this size that start at the chosen words, with their numbers."""
-        key = lang[chosen]
+        key, shorter = lang[chosen], {}
         for k in range(size):
-            key = key * len(known) + ids[chosen + k]
-            if k < size - 1:
-                key = np.unique(key, return_inverse=True)[1] if k else key
-        _, first, n = np.unique(key, return_index=True, return_counts=True)
-        first = chosen[first]
-        parts = [vocabulary.take(pa.array(ids[first + k])) for k in range(size)]
-        phrase = pc.binary_join_element_wise(*parts, b" ") if parts else pa.array([b""] * len(first))
-        return pa.record_batch([names.dictionary.take(pa.array(lang[first])), phrase.cast(pa.string()), pa.array(n, pa.int64())], ["lang", "phrase", "n"])
+            if k > 1:  # number the phrases so far, so that no key outgrows 64 bits
+                coded = pa.array(key).dictionary_encode()
+                key, shorter[k] = np.asarray(coded.indices, np.int64), np.asarray(coded.dictionary)
+            key = key * len(vocabulary) + ids[chosen + k]
+        distinct = pa.array(key).value_counts()
+        key, parts = np.asarray(distinct.field("values")), []
+        for k in reversed(range(size)):
+            key, word = np.divmod(key, len(vocabulary))
+            key = shorter[k][key] if k in shorter else key
+            parts.insert(0, vocabulary.take(pa.array(word)))
+        phrase = pc.binary_join_element_wise(*parts, b" ") if parts else pa.array([b""] * len(key))
+        return pa.record_batch([names.dictionary.take(pa.array(key)), phrase.cast(pa.string()), distinct.field("counts")], ["lang", "phrase", "n"])
 
     every = np.arange(len(ids))
     if counted is None:
@@ -141,7 +143,8 @@ def count(df: DataFrame, longest: int, proposed: PhraseFilter | None = None, cou
                 yield from phrase_counts(part["lang"], part["text"].cast(pa.binary()).to_pylist(), longest, *filters.value)
 
     found = df.select("lang", "text").mapInArrow(run, "lang string, phrase string, n long")
-    return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    # The tasks have summed their own counts, so another sum before the shuffle would not pay.
+    return found.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(df: DataFrame, least: int, longest: int = 3, sampled: int = 10) -> DataFrame:
