@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField
 
@@ -35,8 +35,8 @@ START, IN_BLANKS, AFTER_SPACE, IN_NUMBER, IN_SIGNS, IN_LETTERS, AT_QUOTE, AT_QUO
 # Marks: a piece starts at this character, or at the one before.
 HERE, BEFORE = 1, 2
 
-PIECES_KEPT = 250_000
-DECODED_TOKENS = 500_000
+PIECES_KEPT = 100_000
+DECODED_TOKENS = 250_000
 
 
 def step(state: int, kind: int) -> tuple[int, int]:
@@ -138,12 +138,14 @@ def character_classes() -> np.ndarray:
     Which characters are letters, numbers and white space is asked of the tokenizer library,
     because other libraries follow other versions of Unicode.
     """
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     single = {bytes([b]): b for b in range(256)}
     classes = np.full(0x110000, SIGN, np.uint8)
     for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER), (r"\s+", BLANK)):
-        found = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single, special_tokens={}).encode_ordinary(every)
-        classes[np.frombuffer(bytes(found).decode().encode("utf-32-le"), np.uint32)] = kind
+        matches = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single, special_tokens={}).encode_ordinary
+        for first in range(0, 0x110000, 0x800):  # in blocks, which keeps the worker small
+            if first != 0xD800:  # surrogates, which no text holds
+                found = bytes(matches("".join(map(chr, range(first, first + 0x800))))).decode()
+                classes[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
     for kind, characters in ((ONE_SPACE, " "), (QUOTE, "'"), (STMD, "stmd"), (RV, "rv"), (L, "l"), (E, "e")):
         classes[[ord(c) for c in characters]] = kind
     return classes
@@ -180,26 +182,33 @@ class PieceTable(WordTable):
 
 
 @functools.lru_cache(maxsize=1)
-def _loaded(ranks: str) -> tuple[PieceTable, np.ndarray, np.ndarray]:
-    """The worker's piece table, all tokens laid end to end by id, and where each starts."""
+def piece_table(ranks: str) -> PieceTable:
+    """The worker's table; tasks that reuse the worker share it."""
+    return PieceTable(read_ranks(ranks), PIECES_KEPT)
+
+
+@functools.lru_cache(maxsize=1)
+def vocabulary(ranks: str) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all tokens laid end to end by id, and where each starts."""
     by_token = read_ranks(ranks)
     tokens = [b""] * (max(by_token.values(), default=-1) + 1)
     for token, rank in by_token.items():
         tokens[rank] = token
-    return PieceTable(by_token, PIECES_KEPT), np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])
+    return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])
 
 
 def encode(df: DataFrame, ranks: str, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The ``keep`` columns plus ``ids``, the tokens of each row's whole text, and ``offsets``, the
-    byte of the text's UTF-8 form at which each token starts.
+    """The ``keep`` columns plus the tokens of each row's whole text.
 
+    ``ids`` has their ids, and ``packed`` the same as little-endian 32-bit numbers, the form in which
+    training reads them. ``offsets`` has the byte of the text's UTF-8 form at which each starts.
     ``ranks`` is the text of a rank file. Null and empty texts have empty arrays. Strings that name
     special tokens are ordinary text. Repeated rows give repeated results.
     """
     ints = ArrayType(IntegerType(), containsNull=False)
 
     def start() -> TextFunction:
-        table, _, starts = _loaded(ranks)
+        table, (_, starts) = piece_table(ranks), vocabulary(ranks)
 
         def run(texts: pa.Array) -> list[pa.Array]:
             found, counts = pieces(texts.to_pylist())
@@ -209,11 +218,19 @@ def encode(df: DataFrame, ranks: str, text: str = "text", keep: Sequence[str] =
             lengths = np.diff(ends[np.concatenate([[0], np.cumsum(counts)])])
             places = np.concatenate([[0], np.cumsum(np.diff(starts)[ids])])
             first = places[np.cumsum(lengths) - lengths]
-            return [lists(ids, lengths, pa.int32()), lists(places[:-1] - np.repeat(first, lengths), lengths, pa.int32())]
+            packed = _binary(np.asarray(ids, "<u4"), 4 * lengths)
+            return [lists(ids, lengths, pa.int32()), packed, lists(places[:-1] - np.repeat(first, lengths), lengths, pa.int32())]
 
         return run
 
-    return map_texts(df, text, keep, [StructField("ids", ints), StructField("offsets", ints)], start)
+    fields = [StructField("ids", ints), StructField("packed", BinaryType()), StructField("offsets", ints)]
+    return map_texts(df, text, keep, fields, start)
+
+
+def _binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """An Arrow array that cuts ``data`` into values of the given numbers of bytes."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 def decode(df: DataFrame, ranks: str, ids: str = "ids", offsets: str = "offsets", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -228,18 +245,18 @@ def decode(df: DataFrame, ranks: str, ids: str = "ids", offsets: str = "offsets"
     schema = source.drop("__ids", "__offsets").schema.add(StructField("decoded", BinaryType()))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, vocabulary, starts = _loaded(ranks)
+        tokens, starts = vocabulary(ranks)
         for batch in batches:
             sizes = np.asarray(pc.list_value_length(batch.column(len(keep))), np.int64)
             for offset, length in runs(sizes, DECODED_TOKENS):
                 part = batch.slice(offset, length)
-                texts = _laid_down(part.column(len(keep)), part.column(len(keep) + 1), vocabulary, starts)
+                texts = _laid_down(part.column(len(keep)), part.column(len(keep) + 1), tokens, starts)
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], texts], names=schema.fieldNames())
 
     return source.mapInArrow(run, schema)
 
 
-def _laid_down(ids: pa.Array, offsets: pa.Array, vocabulary: np.ndarray, starts: np.ndarray) -> pa.Array:
+def _laid_down(ids: pa.Array, offsets: pa.Array, known: np.ndarray, starts: np.ndarray) -> pa.Array:
     counts = np.asarray(pc.list_value_length(ids), np.int64)
     tokens, places = np.asarray(ids.flatten()), np.asarray(offsets.flatten(), np.int64)
     sizes = starts[tokens + 1] - starts[tokens]
@@ -249,18 +266,7 @@ def _laid_down(ids: pa.Array, offsets: pa.Array, vocabulary: np.ndarray, starts:
     lengths = np.zeros(len(counts), np.int64)
     lengths[held] = places[last] + sizes[last] - first
     ends = np.cumsum(lengths)
-    # For each byte of the output, the byte of the vocabulary that goes there.
+    # For each byte of the output, the byte of the known tokens that goes there.
     moved = starts[tokens] - (places + np.repeat((ends - lengths)[held] - first, counts[held]))
-    data = vocabulary[np.arange(ends[-1] if len(ends) else 0) + np.repeat(moved, sizes)]
-    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32)), pa.py_buffer(data)])
-
-
-def packed(ids: str) -> Column:
-    """Token ids as binary, each as a little-endian unsigned 32-bit number."""
-
-    @F.arrow_udf(BinaryType())
-    def pack(found: pa.Array) -> pa.Array:
-        ends = np.cumsum([0, *np.asarray(pc.fill_null(pc.list_value_length(found), 0))]).astype(np.int32) * 4
-        return pa.Array.from_buffers(pa.binary(), len(found), [None, pa.py_buffer(ends), pa.py_buffer(np.asarray(found.flatten(), "<u4"))])
-
-    return pack(F.col(ids))
+    data = known[np.arange(ends[-1] if len(ends) else 0) + np.repeat(moved, sizes)]
+    return _binary(data, lengths)

@@ -43,7 +43,7 @@ def byte_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, digests of its byte-level token ids and of the bytes they decode to."""
     ranks = tokenizer_source(MULTILINGUAL_RANKS)
     encoded = byte_bpe.encode(table(spark, data_dir, "documents"), ranks)
-    measured = encoded.select("doc_id", "ids", "offsets", F.size("ids").cast("long").alias("n_tokens"), F.sha2(byte_bpe.packed("ids"), 256).alias("ids_sha256"))
+    measured = encoded.select("doc_id", "ids", "offsets", F.size("ids").cast("long").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"))
     decoded = byte_bpe.decode(measured, ranks, keep=("doc_id", "n_tokens", "ids_sha256"))
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
