@@ -35,3 +35,13 @@ def title_case(c: str | Column) -> Column:
 
 def upper_case(c: str | Column) -> Column:
     return F.upper(col_of(c))
+
+
+def single_spaced(c: str | Column) -> Column:
+    """Text without outer white space, each inner run of it as one space."""
+    return strip_ws(F.regexp_replace(col_of(c), WS_CLASS + "+", " "))
+
+
+def same_text(c: str | Column) -> Column:
+    """What texts have in common that differ only in case and white space."""
+    return F.lower(single_spaced(c))

@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 from starcatalog.plans import catalog as cat
 from starcatalog.plans import changes as chg
 from starcatalog.plans import catalog_reports as rep
+from starcatalog.plans import history
 from starcatalog.plans import load
+from starcatalog.plans import names
 from starcatalog.plans import title_table
+from starcatalog.plans import works
+from starcatalog.plans.star_store import StarStore
 from starcatalog.sources import exports as exp
 from starcatalog.sources.csv_tables import read_csv_table, write_csv_table
 from starcatalog.streaming import changes as st_changes
@@ -164,6 +168,16 @@ def build_star_schema(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
     return cat.denormalized_titles(star).select(*cat.STAR_COLUMNS)
 
 
+def uniform_name_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The genres, countries and actors of every title, each under one spelling and key."""
+    return names.uniform_mentions(cat.kept_titles(catalog_rows(spark, tables_dir)))
+
+
+def same_work_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The work that each title belongs to, where the catalog lists one under several keys."""
+    return works.same_works(catalog_rows(spark, tables_dir))
+
+
 # Quality audits
 
 
@@ -357,11 +371,27 @@ def change_feed_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_change_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Merge the whole change feed into the current-title table at ``table_dir`` and return the
-    table as it stands."""
-    root = _output_dir(spark, "current_titles", table_dir)
-    title_table.merge_changes(catalog_changes(spark, tables_dir), root)
-    return title_table.current_titles(cat.kept_titles(catalog_rows(spark, tables_dir)), root)
+    """Merge the whole change feed into the current-title table at ``table_dir``, which is loaded from
+    the catalog first if it isn't there, and return the table as it stands."""
+    target = _output_dir(spark, "current_titles", table_dir)
+    title_table.load(cat.kept_titles(catalog_rows(spark, tables_dir)), target)
+    title_table.merge_changes(catalog_changes(spark, tables_dir), target)
+    return title_table.current_titles(spark, target)
+
+
+def star_schema_incremental_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
+    """Bring the star schema stored in ``out_dir`` up to date with the change feed, after a first load
+    from the catalog if it isn't there. Returns its members with their keys and numbers of rows."""
+    store = StarStore(spark, _output_dir(spark, "star_store", out_dir))
+    as_of = resolve_as_of(spark, as_of)
+    store.load(catalog_rows(spark, tables_dir), as_of)
+    store.apply(catalog_changes(spark, tables_dir), as_of)
+    return store.members()
+
+
+def title_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every title with the time it was valid."""
+    return history.title_history(catalog_rows(spark, tables_dir), catalog_changes(spark, tables_dir))
 
 
 def catalog_snapshot_at(spark: SparkSession, tables_dir: str, at=None) -> DataFrame:
@@ -441,8 +471,10 @@ def stream_genre_counts(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def catalog_change_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     root = _output_dir(spark, "catalog_change_stream", out_dir).rstrip("/")
-    st_changes.start(stream_table(spark, tables_dir, "catalog_changes"), root).awaitTermination()
-    return title_table.current_titles(cat.kept_titles(catalog_rows(spark, tables_dir)), root)
+    table = f"{root}/titles"
+    title_table.load(cat.kept_titles(catalog_rows(spark, tables_dir)), table)
+    st_changes.start(stream_table(spark, tables_dir, "catalog_changes"), table, f"{root}/_checkpoint").awaitTermination()
+    return title_table.current_titles(spark, table)
 
 
 def export_file_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

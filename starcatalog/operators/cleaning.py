@@ -8,23 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcatalog.functions.text import strip_ws, title_case, upper_case
+from starcatalog.workspace import stored
 
 
 def keep_first(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """Keep, per value of ``key``, the row with the smallest ``order_col``; columns unchanged.
 
-    ``order_col`` must be unique (a record position). Null keys form one group, as in a pandas
-    ``drop_duplicates``. Two steps:
-
-    1. the first position per key, a hash aggregate over the two columns only (the scan reads
-       nothing else) whose map-side partial aggregate collapses the copies of a hot key before
-       the shuffle, so a key holding a large share of the rows never lands whole in one task;
-    2. a semi-join of the rows with those positions on the unique position, a key without
-       skew. The planner broadcasts the positions only while their measured size is below
-       ``spark.sql.autoBroadcastJoinThreshold``; beyond it the join is a sort-merge join.
+    Null keys form one group, as in a pandas ``drop_duplicates``. Only surplus rows need to be found,
+    and few keys have any. Those keys are stored with their first position, so that their size is
+    known: while it is below ``spark.sql.autoBroadcastJoinThreshold`` the rows are filtered where
+    they are read, without a shuffle. The aggregate that finds them reads two columns and collapses
+    the copies of a hot key before its shuffle.
     """
-    first = df.groupBy(key).agg(F.min(order_col).alias(order_col)).select(order_col)
-    return df.join(first, order_col, "left_semi").select(*df.columns)
+    firsts = df.groupBy(F.col(key).alias("_key")).agg(F.min(order_col).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    repeated = stored(firsts.where("_n > 1").drop("_n"), "repeated-keys")
+    return df.join(repeated, F.col(key).eqNullSafe(F.col("_key")) & (F.col(order_col) > F.col("_first")), "left_anti")
 
 
 def fill_nulls(df: DataFrame, defaults: Mapping[str, str]) -> DataFrame:

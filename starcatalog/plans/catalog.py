@@ -121,11 +121,16 @@ def with_durations(df: DataFrame) -> DataFrame:
 
 
 def clean_titles(raw: DataFrame, as_of: str | dt.date | Column | None = None) -> DataFrame:
-    """One cleaned row per kept title, with ``row_pos`` and every derived column.
+    """One cleaned row per kept title, with ``row_pos`` and every derived column."""
+    return cleaned(kept_titles(raw), as_of)
+
+
+def cleaned(titles: DataFrame, as_of: str | dt.date | Column | None = None) -> DataFrame:
+    """Titles with one row per key, cleaned, with every derived column.
 
     ``cast``, ``date_added``, ``duration`` and ``description`` stay as filled (not stripped).
     """
-    std = standardized_titles(filled_titles(kept_titles(raw)))
+    std = standardized_titles(filled_titles(titles))
     return with_durations(with_date_added(std, as_of_column(as_of)))
 
 

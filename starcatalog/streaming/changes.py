@@ -1,14 +1,9 @@
 """The current-title table kept up to date from the change feed as a stream.
 
-The stream is a streaming aggregation: per show_id the state store holds the newest change
-seen so far (latest changed_at, then the larger change_id). A late change older than the
-current winner does not move it, a delete stays ahead of older upserts, and a re-delivered
-change is a no-op, whatever the batch boundaries. Spark reduces each batch map-side before
-the state update, so a title with a large share of the changes is not sent whole to one task.
-
-Each micro-batch appends the titles whose winner moved to the table's changes (see
-``starcatalog.plans.title_table``); a replayed batch appends the same winners again, which
-leaves the table unchanged.
+Each micro-batch is merged into the table as a feed of its own (see ``starcatalog.plans.title_table``).
+The table knows the newest change of every title, deletes included. So a late change older than that
+does nothing, a deleted title is not revived by an older change, and a batch that is repeated after a
+stop leaves the table as it is, whatever the batch boundaries.
 """
 
 from __future__ import annotations
@@ -16,21 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starcatalog.plans import changes as chg
 from starcatalog.plans import title_table
 
 
-def start(changes_stream: DataFrame, table_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start consuming the change feed into the table; progress lives in its checkpoint."""
-    root = table_dir.rstrip("/")
+def start(changes_stream: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start merging the change feed into the table, which must be loaded. Progress lives in
+    ``checkpoint_dir``."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        title_table.append_winners(batch, root)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        title_table.merge_changes(batch, table_dir)
 
-    writer = (
-        chg.winning_changes(changes_stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", f"{root}/_checkpoint")
-    )
+    writer = changes_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

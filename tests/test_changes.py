@@ -1,12 +1,15 @@
 """Change feed jobs against their reference SQL, plus the laws of the upsert."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from starcatalog import jobs
+from starcatalog.plans import catalog as cat
 from starcatalog.plans import changes as chg
+from starcatalog.plans import history, title_table
 from starcatalog.plans.changes_sql import CHANGE_FEED_AUDIT_SQL, upsert_sql
 from tests.compare import assert_same_rows, duck_over, rows_of_spark
 from tests.conftest import data_dir
@@ -73,25 +76,42 @@ def test_tie_on_change_time_goes_to_larger_id(spark):
     assert audit["upsert"]["late"] == 1 and audit["delete"]["late"] == 0
 
 
-def test_merge_into_table_twice_and_in_parts(spark, small_dir, scratch_dir):
-    import uuid
+def files_of(folder):
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
-    from starcatalog.plans import catalog as cat
-    from starcatalog.plans import title_table
 
-    raw = jobs.catalog_rows(spark, small_dir)
-    changes = jobs.catalog_changes(spark, small_dir)
-    kept = cat.kept_titles(raw)
+def test_merge_into_table_twice_and_in_parts(spark, small_dir, tmp_path):
+    raw, changes = jobs.catalog_rows(spark, small_dir), jobs.catalog_changes(spark, small_dir)
     want = rows_of_spark(chg.upsert_changes(raw, changes))
-    whole = os.path.join(scratch_dir, f"titles-{uuid.uuid4().hex}")
-    for _ in range(2):
-        title_table.merge_changes(changes, whole)
-        assert rows_of_spark(title_table.current_titles(kept, whole)) == want
-    parts = os.path.join(scratch_dir, f"titles-{uuid.uuid4().hex}")
+    whole, parts = str(tmp_path / "whole"), str(tmp_path / "parts")
+    assert rows_of_spark(jobs.catalog_change_upsert(spark, small_dir, whole)) == want
+    files = files_of(whole)
+    assert rows_of_spark(jobs.catalog_change_upsert(spark, small_dir, whole)) == want
+    assert files_of(whole) == files  # the same feed again changes nothing
     # Newer changes first, older ones after: the order of merges does not matter.
+    title_table.load(cat.kept_titles(raw), parts)
     title_table.merge_changes(changes.where("changed_at >= TIMESTAMP '2025-04-01 00:00:00'"), parts)
     title_table.merge_changes(changes.where("changed_at < TIMESTAMP '2025-04-01 00:00:00'"), parts)
-    assert rows_of_spark(title_table.current_titles(kept, parts)) == want
-    # Titles that the raw catalog gains later appear without a merge.
-    few = cat.kept_titles(raw.where("row_pos % 2 = 0"))
-    assert title_table.current_titles(few, parts).count() < len(want)
+    assert rows_of_spark(title_table.current_titles(spark, parts)) == want
+
+
+def test_merge_rewrites_only_the_buckets_of_changed_titles(spark, small_dir, tmp_path):
+    table = str(tmp_path / "table")
+    jobs.catalog_change_upsert(spark, small_dir, table)
+    before = files_of(table)
+    newest = jobs.catalog_changes(spark, small_dir).limit(1).withColumns({"changed_at": F.lit("2026-01-01").cast("timestamp"), "op": F.lit("delete")})
+    title_table.merge_changes(newest, table)
+    gone = before.keys() - files_of(table).keys()
+    assert len({path.parent for path in gone}) == 1
+
+
+@pytest.mark.parametrize("together", [2, 100_000])
+def test_history_holds_every_snapshot(spark, folder, together):
+    raw, changes = jobs.catalog_rows(spark, folder), jobs.catalog_changes(spark, folder)
+    versions = history.title_history(raw, changes.unionByName(changes.limit(50)), together).cache()
+    assert versions.where("valid_from >= valid_to").isEmpty()
+    moments = ["2024-12-31", "2025-02-01 10:30:00", "2025-06-15", "2026-01-01", versions.agg(F.max("valid_from")).first()[0].isoformat(" ")]
+    for at in moments:
+        valid = versions.where(F.expr(f"coalesce(valid_from <= TIMESTAMP '{at}', true) AND coalesce(valid_to > TIMESTAMP '{at}', true)"))
+        got = valid.withColumnRenamed("change_id", "last_change_id").select(*chg.CURRENT_COLUMNS)
+        assert rows_of_spark(got) == rows_of_spark(chg.snapshot_at(raw, changes, at)), at
