@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from ..workspace import shared_dir
-from .components import connected_components
+from ..operators.components import connected_components
 from .texts import map_texts
 
 SEED = 42

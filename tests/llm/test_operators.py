@@ -14,7 +14,6 @@ from tokenizers import Tokenizer
 from starcatalog.llm import (
     bpe,
     chunk_dedup,
-    components,
     decontamination,
     host_rules,
     pii,
@@ -26,6 +25,7 @@ from starcatalog.llm import (
     suffix_dedup,
     warc,
 )
+from starcatalog.operators import components
 
 SYLLABLES = "tion er an the re st ou in ha ed é ñ ü".split()
 
