@@ -15,8 +15,10 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# The same set as a Java regular-expression character class.
-WS_CLASS = "[" + "".join(f"\\u{ord(c):04x}" for c in WHITESPACE) + "]"
+# The same set as a Java regular-expression character class, as few ranges, which match faster.
+_STARTS = [c for c in WHITESPACE if chr(ord(c) - 1) not in WHITESPACE]
+_ENDS = [c for c in WHITESPACE if chr(ord(c) + 1) not in WHITESPACE]
+WS_CLASS = "[" + "".join(f"\\u{ord(a):04x}-\\u{ord(b):04x}" for a, b in zip(_STARTS, _ENDS)) + "]"
 
 
 def col_of(c: str | Column) -> Column:

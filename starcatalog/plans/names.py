@@ -27,8 +27,8 @@ def name_mentions(titles: DataFrame, column: str) -> DataFrame:
     Any comma separates. Empty and unknown names are dropped. ``member`` is the name in lower case.
     """
     names = F.transform(F.split(column, ","), single_spaced)
-    found = titles.select(ORDER_COL, "show_id", F.posexplode(names).alias("pos", "nome")).withColumn("member", F.lower("nome"))
-    return found.where(~F.col("member").isin("", UNKNOWN.lower()))
+    found = stored(titles.select(ORDER_COL, "show_id", F.posexplode(names).alias("pos", "nome")), f"names-in-{column}")
+    return found.withColumn("member", F.lower("nome")).where(~F.col("member").isin("", UNKNOWN.lower()))
 
 
 def uniform_dimension(mentions: DataFrame) -> DataFrame:

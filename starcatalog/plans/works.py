@@ -6,7 +6,7 @@ links may form chains, so a work is what links connect, however far.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcatalog.functions.text import same_text
@@ -14,11 +14,9 @@ from starcatalog.operators.components import connected_components
 from starcatalog.plans import catalog as cat
 from starcatalog.workspace import stored
 
-
-def _known(c: str | Column) -> Column:
-    """The text to compare; null, which equals nothing, for empty and unknown ones."""
-    text = same_text(c)
-    return F.when(~text.isin("", cat.UNKNOWN.lower()), text)
+# Texts that equal nothing, and marks that keep actors and directors apart.
+NOTHING = ["", cat.UNKNOWN.lower()]
+ACTOR, DIRECTOR = "actor ", "director "
 
 
 def same_works(raw: DataFrame) -> DataFrame:
@@ -29,11 +27,13 @@ def same_works(raw: DataFrame) -> DataFrame:
     not outgrow the titles.
     """
     titles = cat.standardized_titles(cat.filled_titles(cat.kept_titles(raw))).where("show_id IS NOT NULL")
-    people = F.array_append(F.transform(cat.list_tokens("cast"), lambda name: F.struct(F.lit("actor").alias("role"), _known(name).alias("name"))),
-                            F.struct(F.lit("director").alias("role"), _known("director").alias("name")))
-    traits = titles.select("show_id", _known("title").alias("title"), _known("type").alias("type"), "release_year", F.inline(F.array_distinct(people)))
-    trait = ["title", "type", "release_year", "role", "name"]
-    traits = traits.dropna(subset=trait)
+    people = F.concat(F.transform(cat.list_tokens("cast"), lambda name: F.concat(F.lit(ACTOR), same_text(name))), F.array(F.concat(F.lit(DIRECTOR), same_text("director"))))
+    titles = titles.select("show_id", same_text("title").alias("title"), same_text("type").alias("type"), "release_year", F.array_distinct(people).alias("people"))
+    titles = stored(titles, "compared-titles")
+    comparable = titles.where(~F.col("title").isin(NOTHING) & ~F.col("type").isin(NOTHING) & F.col("release_year").isNotNull())
+    traits = comparable.withColumn("person", F.explode("people")).drop("people")
+    traits = traits.where(~F.col("person").isin([role + text for role in (ACTOR, DIRECTOR) for text in NOTHING]))
+    trait = ["title", "type", "release_year", "person"]
     shared = traits.groupBy(trait).agg(F.min("show_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     links = traits.join(stored(shared, "shared-traits"), trait).select(F.col("show_id").alias("a"), F.col("first").alias("b"))
     linked = stored(connected_components(links).select(F.col("node").alias("show_id"), F.col("root").alias("work_id")), "linked-titles")
