@@ -24,6 +24,7 @@ from starcatalog.plans import names
 from starcatalog.plans import title_table
 from starcatalog.plans import works
 from starcatalog.plans.star_store import StarStore
+from starcatalog.sources import csv_file
 from starcatalog.sources import exports as exp
 from starcatalog.sources.csv_tables import read_csv_table, write_csv_table
 from starcatalog.streaming import changes as st_changes
@@ -450,6 +451,16 @@ def csv_folder_to_star_schema(spark: SparkSession, csv_dir: str, out_dir: str |
     )
 
 
+def csv_file_to_raw_layer(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Load one headed CSV file of any size into the raw layer; records that can't be bound go to a
+    quarantine beside it. Returns the stored records in file order."""
+    target = _output_dir(spark, "csv_file_load", out_dir).rstrip("/")
+    records = csv_file.read_records(spark, csv_path)
+    exp.scan_records(records).drop("file_id").write.mode("overwrite").parquet(f"{target}/raw")
+    exp.unbound_records(records).drop("file_id").write.mode("overwrite").parquet(f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/raw")
+
+
 # Streams. Each job consumes its whole input (available-now trigger) into a table folder
 # with its own checkpoint, then returns the table as stored. Given the same folder again, a
 # job resumes from its checkpoint and consumes only what landed since.

@@ -16,7 +16,9 @@ from starcatalog.workspace import shared_dir
 
 QUARANTINE_FOLDER = "_quarantine"
 FACT_PARTITION = "ano_adicao"
+INCOMING = "__incoming_"
 ASIDE = "__replaced_"
+PARTITIONS_IN_CATALOG = "spark.sql.hive.manageFilesourcePartitions"
 
 
 def _counts(parts: list[tuple[str, DataFrame]]) -> DataFrame:
@@ -55,69 +57,55 @@ def load_tables(spark: SparkSession, star: cat.StarSchema, database: str) -> Dat
     """Store the nine tables as managed tables of ``database``; the fact is partitioned by
     year added (null years in a partition of their own).
 
-    Each table is written complete under a new name first. Then the old table moves aside, the
-    new one takes its name, and only then the old one is dropped. A run that stops in between
-    leaves the old table under its set-aside name, and the next run puts it back before it
-    starts. Returns (table_name, n_rows) read back from the stored tables.
+    Each table is written complete under a name of its own and then takes the place of the old one
+    in one step, so a reader finds the old or the new version at any time. A run that stops leaves
+    the old version in place. Returns (table_name, n_rows) read back from the stored tables.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    put_back(spark, database)
     run = uuid.uuid4().hex[:12]
     done = []
     for name, table in star.tables().items():
-        incoming = f"`{database}`.`{name}__incoming_{run}`"
-        writer = table.write.mode("error").format("parquet")
-        if name == "fato_titulos":
-            writer = writer.partitionBy(FACT_PARTITION)
-        writer.saveAsTable(incoming)
-        swap_in(spark, database, name, run)
+        write_incoming(spark, table, database, name, run)
+        for statement in swap_statements(spark, database, name, run):
+            spark.sql(statement)
         done.append((name, spark.table(f"{database}.{name}")))
     return _counts(done)
 
 
-def swap_in(spark: SparkSession, database: str, name: str, run: str) -> None:
-    """Put the table that ``run`` wrote in the place of ``name``."""
-    target, aside = f"`{database}`.`{name}`", f"`{database}`.`{name}{ASIDE}{run}`"
-    replaced = spark.catalog.tableExists(f"{database}.{name}")
-    if replaced:
-        spark.sql(f"ALTER TABLE {target} RENAME TO {aside}")
-    else:
-        _move_unknown_folder(spark, database, name, run)
-    spark.sql(f"ALTER TABLE `{database}`.`{name}__incoming_{run}` RENAME TO {target}")
+def write_incoming(spark: SparkSession, table: DataFrame, database: str, name: str, run: str) -> None:
+    """Write the new version of a table beside the old one."""
+    writer = table.write.mode("error").format("parquet")
     if name == "fato_titulos":
-        # The rename moves the folder; partitions are registered again at the new place.
-        spark.sql(f"ALTER TABLE {target} RECOVER PARTITIONS")
-    if replaced:
-        if name == "fato_titulos":
-            _move_partitions(spark, aside, f"{_place(spark, database)}/{name}{ASIDE}{run}")
-        spark.sql(f"DROP TABLE {aside}")
-
-
-def put_back(spark: SparkSession, database: str) -> None:
-    """Give tables that a stopped run left set aside their names back."""
-    tables = {t.name for t in spark.catalog.listTables(database)}
-    for table in sorted(tables):
-        name = table.partition(ASIDE)[0]
-        if ASIDE in table and name not in tables:
-            spark.sql(f"ALTER TABLE `{database}`.`{table}` RENAME TO `{database}`.`{name}`")
-            tables.add(name)
-            if name == "fato_titulos":
-                spark.sql(f"ALTER TABLE `{database}`.`{name}` RECOVER PARTITIONS")
+        writer = writer.partitionBy(FACT_PARTITION)
+    # Partitions are read from the folders, not from the catalog, so they move with the table.
+    before = spark.conf.get(PARTITIONS_IN_CATALOG)
+    spark.conf.set(PARTITIONS_IN_CATALOG, "false")
+    try:
+        writer.saveAsTable(f"`{database}`.`{name}{INCOMING}{run}`")
+    finally:
+        spark.conf.set(PARTITIONS_IN_CATALOG, before)
 
 
-def _place(spark: SparkSession, database: str) -> str:
-    return spark.sql(f"DESCRIBE DATABASE `{database}`").where("info_name = 'Location'").first()["info_value"]
+def swap_statements(spark: SparkSession, database: str, name: str, run: str) -> list[str]:
+    """SQL that puts the table that ``run`` wrote in the place of ``name``.
+
+    The first statement makes the switch for readers. The others give the old files to the run's
+    own table and drop it.
+    """
+    target, incoming = f"`{database}`.`{name}`", f"`{database}`.`{name}{INCOMING}{run}`"
+    if not spark.catalog.tableExists(f"{database}.{name}"):
+        _move_unknown_folder(spark, database, name, run)
+        return [f"ALTER TABLE {incoming} RENAME TO {target}"]
+    old, new = _location(spark, target), _location(spark, incoming)
+    return [f"ALTER TABLE {target} SET LOCATION '{new}'", f"ALTER TABLE {incoming} SET LOCATION '{old}'", f"DROP TABLE {incoming}"]
 
 
-def _move_partitions(spark: SparkSession, table: str, folder: str) -> None:
-    """Point a renamed fact's partitions, one a year, to its new folder.
+def _location(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
 
-    They still point to the old one, where the new fact is, and dropping the table deletes them.
-    """
-    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        year = row["partition"].partition("=")[2]
-        value = year if year.lstrip("-").isdigit() else "null"
-        spark.sql(f"ALTER TABLE {table} PARTITION ({FACT_PARTITION} = {value}) SET LOCATION '{folder}/{row['partition']}'")
+
+def _place(spark: SparkSession, database: str) -> str:
+    return spark.sql(f"DESCRIBE DATABASE `{database}`").where("info_name = 'Location'").first()["info_value"]
 
 
 def _move_unknown_folder(spark: SparkSession, database: str, name: str, run: str) -> None:

@@ -63,6 +63,11 @@ def split_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_REGEX), 1)
 
 
+def cells_of(record: Column) -> Column:
+    """Array of the cell texts of one record."""
+    return F.transform(split_fields(record), unquote)
+
+
 def unquote(field: Column) -> Column:
     """Field text without the quotes around its quoted start and with doubled quotes made single."""
     quoted = F.regexp_extract(field, f"^({QUOTED_PART})", 1)
@@ -101,17 +106,19 @@ def export_records(exports: DataFrame) -> DataFrame:
     several times can checkpoint it.
     """
     text = F.regexp_replace(F.col("content"), "^" + BOM, "")
-    files = exports.select("file_id", "file_name", "exported_at", split_records(text).alias("_records"))
-    head = F.transform(split_fields(F.get(F.col("_records"), 0)), unquote)
+    # Cells are split before the records are rows: filters on them can then not split them again.
+    split = F.transform(split_records(text), lambda record: F.struct(record.alias("text"), cells_of(record).alias("cells")))
+    files = exports.select("file_id", "file_name", "exported_at", split.alias("_records"))
+    none = F.array().cast("array<string>")
     records = files.select(
-        "file_id", "file_name", "exported_at", F.coalesce(head, F.array().cast("array<string>")).alias("header"),
-        F.posexplode_outer("_records").alias("_pos", "_text"),
+        "file_id", "file_name", "exported_at", F.coalesce(F.get("_records", F.lit(0))["cells"], none).alias("header"),
+        F.posexplode_outer("_records").alias("_pos", "_record"),
     )
     return records.select(
         "file_id", "file_name", "exported_at", "header",
         F.coalesce(F.col("_pos"), F.lit(0)).cast("long").alias("record_no"),
-        F.coalesce("_text", F.lit("")).alias("raw_text"),
-        F.coalesce(F.transform(split_fields(F.col("_text")), unquote), F.array().cast("array<string>")).alias("cells"),
+        F.coalesce("_record.text", F.lit("")).alias("raw_text"),
+        F.coalesce("_record.cells", none).alias("cells"),
     ).withColumn("n_fields", F.size("cells").cast("long"))
 
 

@@ -60,18 +60,27 @@ def test_table_load_counts_and_partitions(spark, small_dir):
     for _ in range(2):
         counts = {r["table_name"]: r["n_rows"] for r in load.load_tables(spark, star, "loadtest").collect()}
     assert counts == {name: t.count() for name, t in star.tables().items()}
-    parts = [r[0] for r in spark.sql("SHOW PARTITIONS loadtest.fato_titulos").collect()]
-    assert any("__HIVE_DEFAULT_PARTITION__" in p for p in parts) == (star.fato_titulos.where("ano_adicao IS NULL").count() > 0)
+    fact = spark.table("loadtest.fato_titulos")
+    folders = {r[0].split("/")[-2] for r in fact.select("_metadata.file_path").distinct().collect()}
+    years = {r[0] for r in star.fato_titulos.select("ano_adicao").distinct().collect()}
+    assert folders == {f"ano_adicao={'__HIVE_DEFAULT_PARTITION__' if y is None else y}" for y in years}
+    assert rows_of_spark(fact.select(cat.FACT_COLUMNS)) == rows_of_spark(star.fato_titulos)
     assert spark.table("loadtest.fato_titulos").columns[-1] == "ano_adicao"
 
 
-def test_stopped_swap_keeps_the_old_table(spark):
-    spark.sql("CREATE DATABASE IF NOT EXISTS stopped")
-    spark.range(3).write.saveAsTable("stopped.dim_tipo")
-    # A run that stops after it moved the old table aside.
-    spark.sql(f"ALTER TABLE stopped.dim_tipo RENAME TO stopped.dim_tipo{load.ASIDE}abc")
-    load.put_back(spark, "stopped")
-    assert spark.table("stopped.dim_tipo").count() == 3
+def test_readers_find_a_full_table_at_every_step(spark, small_dir):
+    star = cat.build_star_schema(jobs.catalog_rows(spark, small_dir), "2025-01-01")
+    load.load_tables(spark, star, "swapped")
+    for name in ("fato_titulos", "dim_tipo"):
+        old = star.tables()[name]
+        load.write_incoming(spark, old.unionByName(old), "swapped", name, "abc")
+        n, seen = old.count(), []
+        assert spark.table(f"swapped.{name}").count() == n
+        for statement in load.swap_statements(spark, "swapped", name, "abc"):
+            spark.sql(statement)
+            seen.append(spark.table(f"swapped.{name}").count())
+        assert seen == [2 * n] * 3
+    assert {t.name for t in spark.catalog.listTables("swapped")} == set(cat.TABLE_NAMES)
 
 
 def test_load_over_folders_of_another_session(spark, small_dir):
