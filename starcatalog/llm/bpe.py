@@ -3,7 +3,8 @@
 Texts are cut into chunks where a rolling hash of their content says so. A chunk that a worker
 has met before, in any document, is not encoded again; its ids are taken from memory. A cut may
 fall inside a word, so the ids at both sides of it are provisional: the words around the cut are
-encoded together, in a window that grows until its ids agree with those of its neighbours.
+encoded together, in a window whose ids must agree with those of its neighbours. Where they don't,
+the whole text is encoded.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from .tokens import WORDS, WordTable, load_tokenizer, word_table
 
 CHUNK_MEAN, CHUNK_LEAST, CHUNK_MOST = 2048, 512, 65_536
 # Chunks that a worker remembers; some 5 kB each.
-CHUNKS_KEPT = 5_000
+CHUNKS_KEPT = 2_000
 DECODED_ROWS = 500
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
 import unicodedata
 
@@ -31,14 +32,18 @@ _loaded: dict[str, WordTable] = {}
 
 
 def load_tokenizer(source: str) -> Tokenizer:
-    """A tokenizer from the JSON text of its file, without truncation and padding."""
+    """A tokenizer from the JSON text of its file, without truncation and padding.
+
+    It keeps to one thread, because the other cores have tasks of their own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(source)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
 
 
-def word_table(source: str, max_words: int = 250_000) -> WordTable:
+def word_table(source: str, max_words: int = 100_000) -> WordTable:
     """The worker's table for this tokenizer; tasks that reuse the worker share it."""
     key = hashlib.sha256(source.encode()).hexdigest()
     if key not in _loaded:
