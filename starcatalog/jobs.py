@@ -1,8 +1,8 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the catalog tables.
 
 The folder holds ``catalog_rows.parquet`` (the raw layer), ``catalog_exports.parquet`` (raw CSV
-export files) and ``catalog_changes.parquet`` (the change feed). Each job returns a lazy
-DataFrame; nothing is collected to the driver.
+export files) and ``catalog_changes.parquet`` (the change feed). Each job returns a DataFrame. Loads
+write their tables when they are called, and many jobs store small intermediate tables.
 
 The reference date for catalog tenure is the ``as_of`` argument; when it is not given, the
 session setting ``starcatalog.as_of`` (an ISO date) pins it, else the run's current date.

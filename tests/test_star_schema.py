@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from starcatalog import jobs
 from starcatalog.plans import catalog as cat
 from starcatalog.plans import catalog_reports as rep
 from tests.compare import rows_of_spark
@@ -73,3 +74,9 @@ def test_dashboard_cube(spark):
 
 def test_sixteen_filters_on_an_empty_catalog(spark):
     assert rows_of_spark(rep.dashboard_cube(cat.clean_titles(catalog(spark, [])))) == []
+
+
+def test_duplicates_go_without_a_shuffle_of_the_rows(spark, small_dir):
+    kept = cat.kept_titles(jobs.catalog_rows(spark, small_dir))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "rangepartitioning" not in plan
