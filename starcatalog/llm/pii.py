@@ -142,7 +142,10 @@ def train_on(
     """
     held = df.select(F.xxhash64(f"`{doc_id}`").alias("order"), F.col(f"`{text}`").alias("text")).where(F.col("text").rlike("[0-9@]"))
     short = held.where(F.length("text") <= longest_text)
-    return train([row.text for row in short.orderBy("order", "text").limit(sample_texts).collect()], sample_windows)
+    # The hashes are picked first, so that each task sends numbers and no texts that are not needed.
+    chosen = [row.order for row in short.select("order").orderBy("order").limit(sample_texts).collect()]
+    sample = short.where(F.col("order").isin(chosen)).orderBy("order", "text").limit(sample_texts)
+    return train([row.text for row in sample.collect()], sample_windows)
 
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
