@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcatalog.functions.text import strip_ws
+from starcatalog.workspace import stored
 
 LIST_SEPARATOR = ", "
 
@@ -109,6 +110,20 @@ def sorted_keys(df: DataFrame, value_col: str, key_col: str) -> DataFrame:
     )
 
 
+def ranked(df: DataFrame, order_cols: Sequence[str], rank_col: str) -> DataFrame:
+    """Add the rank 1..n of each row by ``order_cols``, which must tell all rows apart.
+
+    Rows are dealt out in ranges of the order and ranked within their range, and the sizes of the
+    ranges before it are added. So no task ranks all rows.
+    """
+    parted = stored(df.repartitionByRange(*order_cols).withColumn("_range", F.spark_partition_id()), "ranges")
+    sizes = parted.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
+    own = F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols))
+    placed = parted.withColumn("_own", own).join(sizes.select("_range", before.alias("_before")), "_range")
+    return placed.withColumn(rank_col, (F.col("_before") + F.col("_own")).cast("long")).drop("_range", "_own", "_before")
+
+
 def lookup_key(
     df: DataFrame, dim: DataFrame, value_col: str, key_col: str, how: str = "inner"
 ) -> DataFrame:

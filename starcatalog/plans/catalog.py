@@ -206,9 +206,9 @@ def bridge(mentions: DataFrame, dim: DataFrame, value_col: str, key_col: str) ->
 class StarSchema:
     """The nine tables of the catalog star schema over one cleaned title table.
 
-    Each table is planned when it is first asked for. The small dimensions are stored before
-    titles and mentions look their keys up: the planner then knows their size and need not
-    shuffle the rows by a type, genre or country that most of them may share.
+    Each table is planned when it is first asked for. Dimensions are stored before titles and
+    mentions look their keys up, so they are numbered once. The planner then also knows their size
+    and need not shuffle the rows by a type, genre or country that most of them may share.
     """
 
     def __init__(self, clean: DataFrame):
@@ -240,7 +240,7 @@ class StarSchema:
 
     @cached_property
     def dim_elenco(self) -> DataFrame:
-        return dim_from_mentions(self.cast_mentions, "ator", "id_ator")
+        return stored(dim_from_mentions(self.cast_mentions, "ator", "id_ator"), "dim_elenco")
 
     @cached_property
     def dim_tempo(self) -> DataFrame:

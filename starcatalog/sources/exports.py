@@ -14,9 +14,10 @@ no deep recursion in the Java regex engine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcatalog.operators.dimensional import ranked
 from starcatalog.plans.catalog import RECORD_COLUMNS
 
 # Cell texts read as missing, as the pandas CSV reader does by default.
@@ -205,13 +206,9 @@ def as_catalog_rows(exports: DataFrame, scanned: DataFrame) -> DataFrame:
     """Parsed records in the shape of the raw catalog: a ``row_pos`` that follows
     (file_name, record_no) ascending, then the twelve record columns.
 
-    The position is ``rank of the file`` * 2^32 + record_no. Files are ranked on the
-    one-row-per-file table (without its text), so no window ever runs over records; records
-    per file stay far below 2^32.
+    The position is ``rank of the file`` * 2^32 + record_no. Files are ranked in a table with one
+    row per file and without its text; records per file stay far below 2^32.
     """
-    ranked = exports.select(
-        "file_id",
-        F.row_number().over(Window.orderBy("file_name", "file_id")).cast("long").alias("_file_rank"),
-    )
+    ranked_files = ranked(exports.select("file_id", "file_name"), ["file_name", "file_id"], "_file_rank").drop("file_name")
     pos = F.col("_file_rank") * F.lit(1 << 32) + F.col("record_no")
-    return scanned.join(ranked, "file_id").select(pos.alias("row_pos"), *RECORD_COLUMNS)
+    return scanned.join(ranked_files, "file_id").select(pos.alias("row_pos"), *RECORD_COLUMNS)

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from starcatalog import jobs
+from starcatalog.operators.dimensional import ranked
 from starcatalog.plans import catalog as cat
 from starcatalog.plans import catalog_reports as rep
 from tests.compare import rows_of_spark
@@ -80,3 +81,9 @@ def test_duplicates_go_without_a_shuffle_of_the_rows(spark, small_dir):
     kept = cat.kept_titles(jobs.catalog_rows(spark, small_dir))
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "rangepartitioning" not in plan
+
+
+def test_ranks_over_many_ranges(spark):
+    names = spark.range(5000).select(F.sha2(F.col("id").cast("string"), 256).alias("name"), "id")
+    got = [(r["name"], r["rank"]) for r in ranked(names, ["name", "id"], "rank").collect()]
+    assert sorted(got) == [(name, i + 1) for i, name in enumerate(sorted(name for name, _ in got))]
