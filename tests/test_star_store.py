@@ -28,7 +28,7 @@ def test_incremental_load(spark, tmp_path, folder):
     store = StarStore(spark, str(tmp_path))
     store.load(raw, AS_OF)
     before = {tuple(r)[:3] for r in store.members().collect()}
-    built = cat.build_star_schema(raw, AS_OF)
+    built = cat.StarSchema(cat.clean_titles(raw, AS_OF).checkpoint())
     for name in cat.TABLE_NAMES:
         assert rows_of_spark(store.table(name)) == rows_of_spark(getattr(built, name)), name
 
