@@ -22,6 +22,8 @@ from starcatalog.plans import history
 from starcatalog.plans import load
 from starcatalog.plans import names
 from starcatalog.plans import title_table
+from starcatalog.plans import turnover
+from starcatalog.plans import versions
 from starcatalog.plans import works
 from starcatalog.plans.star_store import StarStore
 from starcatalog.sources import csv_file
@@ -32,7 +34,7 @@ from starcatalog.streaming import exports as st_exports
 from starcatalog.streaming import titles as st_titles
 from starcatalog.streaming.sinks import current_values
 from starcatalog.streaming.sources import stream_table
-from starcatalog.workspace import run_dir, shared_dir
+from starcatalog.workspace import run_dir, shared_dir, stored
 
 AS_OF_SETTING = "starcatalog.as_of"
 
@@ -395,6 +397,22 @@ def title_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.title_history(catalog_rows(spark, tables_dir), catalog_changes(spark, tables_dir))
 
 
+def genre_turnover_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles that each genre gained and lost per month."""
+    return turnover.genre_turnover(catalog_rows(spark, tables_dir), catalog_changes(spark, tables_dir))
+
+
+def load_catalog_version(spark: SparkSession, tables_dir: str, table_dir: str, at: str | dt.datetime) -> DataFrame:
+    """Bring the current-title table at ``table_dir`` to the full catalog version in ``tables_dir``,
+    published at ``at``, by the changes between the two. Returns the differences; a title without a key
+    is only reported."""
+    new = cat.kept_titles(catalog_rows(spark, tables_dir))
+    title_table.load(new, table_dir)
+    differences = stored(versions.version_changes(title_table.current_titles(spark, table_dir), new), "version-changes")
+    title_table.merge_changes(versions.as_changes(differences, at), table_dir)
+    return differences
+
+
 def catalog_snapshot_at(spark: SparkSession, tables_dir: str, at=None) -> DataFrame:
     """The current titles at ``at``; else the ``starcatalog.snapshot_at`` setting, else the
     default moment."""

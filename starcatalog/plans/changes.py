@@ -82,11 +82,11 @@ def upsert_changes(raw: DataFrame, changes: DataFrame) -> DataFrame:
 def snapshot_at(raw: DataFrame, changes: DataFrame, at: str | dt.datetime | Column) -> DataFrame:
     """The current titles as they stood at ``at``: only changes made at or before it count,
     whatever their arrival time."""
-    t = at if isinstance(at, Column) else F.lit(_timestamp(at))
+    t = at if isinstance(at, Column) else F.lit(moment(at))
     return upsert_changes(raw, changes.where(F.col("changed_at") <= t))
 
 
-def _timestamp(at: str | dt.datetime) -> dt.datetime:
+def moment(at: str | dt.datetime) -> dt.datetime:
     if isinstance(at, dt.datetime):
         return at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
     parsed = dt.datetime.fromisoformat(str(at).replace("Z", "+00:00"))
