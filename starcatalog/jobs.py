@@ -21,6 +21,7 @@ from starcatalog.plans import catalog_reports as rep
 from starcatalog.plans import history
 from starcatalog.plans import load
 from starcatalog.plans import names
+from starcatalog.plans import similar
 from starcatalog.plans import title_table
 from starcatalog.plans import turnover
 from starcatalog.plans import versions
@@ -181,6 +182,11 @@ def same_work_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return works.same_works(catalog_rows(spark, tables_dir))
 
 
+def similar_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most similar others of every title."""
+    return similar.similar_titles(catalog_rows(spark, tables_dir))
+
+
 # Quality audits
 
 
