@@ -31,22 +31,48 @@ def _counts(parts: list[tuple[str, DataFrame]]) -> DataFrame:
 
 def refresh_from_exports(exports: DataFrame, out_dir: str, as_of: str | dt.date | Column | None = None) -> cat.StarSchema:
     """Parse every export file, build the nine tables and write each as a headed CSV folder
-    under ``out_dir`` (replacing the earlier folder), with the quarantined records beside them.
+    under ``out_dir``, with the quarantined records beside them.
 
-    The split records and the cleaned titles are checkpointed, so the files are parsed once.
-    Every run rewrites all folders one after another; a rerun after a stop leaves one set.
+    The split records and the cleaned titles are checkpointed, so the files are parsed once. All
+    folders are written to a place of their own first and then take their places together, so a run
+    that stops while it works leaves the old set whole. What they replace is kept (``put_in_place``).
     """
-    out = out_dir.rstrip("/")
+    out, run = out_dir.rstrip("/"), uuid.uuid4().hex[:12]
+    incoming = f"{out}/_incoming_{run}"
     shared_dir(exports.sparkSession)
     records = exp.export_records(exports).checkpoint()
-    write_csv_table(exp.unbound_records(records), f"{out}/{QUARANTINE_FOLDER}")
+    write_csv_table(exp.unbound_records(records), f"{incoming}/{QUARANTINE_FOLDER}")
     rows = exp.as_catalog_rows(exports, exp.scan_records(records))
     star = cat.StarSchema(cat.clean_titles(rows, as_of).checkpoint())
     for name, table in star.tables().items():
-        write_csv_table(table, f"{out}/{name}")
+        write_csv_table(table, f"{incoming}/{name}")
+    put_in_place(exports.sparkSession, incoming, out, [QUARANTINE_FOLDER, *star.tables()], f"_replaced_{run}")
     return star
 
 
+def put_in_place(spark: SparkSession, incoming: str, out: str, names: list[str], replaced: str) -> None:
+    """Move the named folders of ``incoming`` to ``out``, and those they replace to ``out/replaced``.
+
+    Replaced folders are kept for whoever owns ``out`` to remove. Only renames happen here, a moment's
+    work on a file system; an object store copies the files.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(out).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def move(source: str, target: str) -> None:
+        if not files.rename(path(source), path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+    there = [name for name in names if files.exists(path(f"{out}/{name}"))]
+    if there:
+        files.mkdirs(path(f"{out}/{replaced}"))
+    for name in names:
+        if name in there:
+            move(f"{out}/{name}", f"{out}/{replaced}/{name}")
+        move(f"{incoming}/{name}", f"{out}/{name}")
+    files.delete(path(incoming), False)  # this run's own folder, empty by now
+
+
 def full_refresh(spark: SparkSession, exports: DataFrame, out_dir: str, as_of=None) -> DataFrame:
     """``refresh_from_exports``, returning (table_name, n_rows) counted from the written folders."""
     star = refresh_from_exports(exports, out_dir, as_of)

@@ -3,6 +3,7 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from starcatalog import jobs
@@ -53,6 +54,32 @@ def test_full_refresh_writes_the_nine_tables(spark, small_dir, scratch_dir):
     # A rerun replaces the output with one complete set.
     again = {r["table_name"]: r["n_rows"] for r in jobs.catalog_etl_full_refresh(spark, small_dir, out).collect()}
     assert again == counts
+    kept = glob.glob(os.path.join(out, "_replaced_*", "*"))
+    assert {os.path.basename(folder) for folder in kept} == {*cat.TABLE_NAMES, load.QUARANTINE_FOLDER}
+    assert not glob.glob(os.path.join(out, "_incoming_*"))
+
+
+def test_a_refresh_that_stops_leaves_the_old_set(spark, small_dir, scratch_dir, monkeypatch):
+    out = os.path.join(scratch_dir, "stopped-etl")
+    exports = jobs.catalog_exports(spark, small_dir)
+    load.refresh_from_exports(exports.limit(1), out, "2025-01-01")
+
+    def files():
+        return sorted(p for name in cat.TABLE_NAMES for p in glob.glob(os.path.join(out, name, "part-*")))
+
+    def stop_at_actors(table, path):
+        if path.endswith("dim_elenco"):
+            raise RuntimeError("stopped")
+        write_csv_table(table, path)
+
+    before = files()
+    monkeypatch.setattr(load, "write_csv_table", stop_at_actors)
+    with pytest.raises(RuntimeError, match="stopped"):
+        load.refresh_from_exports(exports, out, "2025-01-01")
+    assert before and files() == before
+    monkeypatch.undo()
+    load.refresh_from_exports(exports, out, "2025-01-01")
+    assert not set(files()) & set(before)
 
 
 def test_table_load_counts_and_partitions(spark, small_dir):
