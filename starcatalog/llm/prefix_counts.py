@@ -14,12 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
 
 from tokenizers import Tokenizer
 
 from .texts import TextFunction, lists, map_texts
-from .tokens import WORDS, word_table
+from .tokens import WORDS, load_tokenizer, word_table
 
 
 def prefix_token_counts(df: DataFrame, tokenizer_json: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -60,8 +60,49 @@ def total_tokens(prefix_tokens: Column) -> Column:
     return F.coalesce(F.try_element_at(prefix_tokens, F.lit(-1)), F.lit(0)).cast("long")
 
 
+def truncated(df: DataFrame, tokenizer_json: str, budget: int, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns plus ``truncated``, each text cut after at most ``budget`` tokens.
+
+    The cut may lie inside a word, so it also serves text without spaces. A character of several
+    tokens stays whole. A null or empty text gives an empty one.
+    """
+
+    def start() -> TextFunction:
+        table, tokenizer = word_table(tokenizer_json), load_tokenizer(tokenizer_json)
+
+        def cut(value: str) -> str:
+            if not value:
+                return value
+            words = WORDS.findall(value)
+            rows = table.rows(words)
+            counts = np.cumsum(table.lengths[rows])
+            whole = int(np.searchsorted(counts, budget, side="right"))
+            if whole == len(words):
+                return value
+            left = budget - (int(counts[whole - 1]) if whole else 0)
+            return "".join(words[:whole]) + start_of_word(words[whole], left, tokenizer)
+
+        return lambda texts: [pa.array(map(cut, texts.to_pylist()), pa.string())]
+
+    return map_texts(df, text, keep, [StructField("truncated", StringType())], start)
+
+
+def start_of_word(word: str, budget: int, tokenizer: Tokenizer) -> str:
+    """The longest start of a word that ends with one of its tokens and has at most ``budget``."""
+    places = tokenizer.encode(word, add_special_tokens=False).offsets
+    for n in range(min(budget, len(places)), 0, -1):
+        end = places[n - 1][1]
+        inside = n < len(places) and places[n][0] < end
+        if not inside and len(tokenizer.encode(word[:end], add_special_tokens=False).ids) <= budget:
+            return word[:end]
+    return ""
+
+
 def fitting_length(prefix_ends: Column, prefix_tokens: Column, budget: int) -> Column:
-    """Code points of the longest prefix of whole words that has at most ``budget`` tokens."""
+    """Code points of the longest prefix of whole words that has at most ``budget`` tokens.
+
+    It is 0 where the first word is longer; ``truncated`` also cuts inside words.
+    """
     fitting = F.size(F.filter(prefix_tokens, lambda n: n <= budget))
     return F.when(fitting > 0, F.try_element_at(prefix_ends, fitting)).otherwise(0)
 

@@ -91,6 +91,28 @@ def test_prefix_counts(docs, empty):
     assert prefix_counts.prefix_token_counts(empty, source).count() == 0
 
 
+@pytest.mark.parametrize("budget", [0, 1, 7, 20])
+def test_truncation_inside_words(spark, docs, empty, budget):
+    source = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    tokenizer = Tokenizer.from_str(source)
+    # Made-up texts without spaces, one of them with characters of several tokens each.
+    unspaced = ["今日は良い天気ですね" * 40, "🦜🪿" * 30, "abcdefghij" * 5000, "short"]
+    texts = dict(enumerate(made_up_texts())) | {1000 + i: t for i, t in enumerate(unspaced)}
+    more = spark.createDataFrame([(1000 + i, t) for i, t in enumerate(unspaced)], "doc_id long, text string")
+    got = prefix_counts.truncated(docs.select("doc_id", "text").unionByName(more), source, budget).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        text = texts[r.doc_id] or ""
+        whole = tokenizer.encode(text, add_special_tokens=False)
+        assert text.startswith(r.truncated)
+        n = len(tokenizer.encode(r.truncated, add_special_tokens=False).ids)
+        assert n <= budget
+        # At most the tokens of one character are left unused, or the text is whole.
+        assert r.truncated == text or n > budget - 8, (text[:40], n)
+        assert (r.truncated == text) == (len(whole.ids) <= budget)
+    assert prefix_counts.truncated(empty, source, budget).count() == 0
+
+
 def test_near_duplicates(spark, docs, empty):
     def expected(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
