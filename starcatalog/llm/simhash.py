@@ -75,7 +75,8 @@ def close_pairs(prints: DataFrame, distance: int = 2) -> DataFrame:
     )
     left, right = placed.withColumnRenamed("fingerprint", "a"), placed.withColumnRenamed("fingerprint", "b")
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
-    return left.join(right, "point").where(close).select("a", "b").distinct()
+    # The planner takes the exploded fingerprints for as few as before, and would broadcast them.
+    return left.join(right.hint("merge"), "point").where(close).select("a", "b").distinct()
 
 
 def near_duplicates(
