@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starcatalog.llm import (
@@ -139,6 +140,13 @@ def test_close_pairs_misses_none(spark):
     assert got == {(a, b) for a in signed for b in signed if a < b and bin((a ^ b) % 2**64).count("1") <= 2}
 
 
+def test_close_pairs_sends_no_points_to_the_driver(spark):
+    values = spark.range(5000).select(F.xxhash64("id").alias("fingerprint")).distinct()
+    pairs = simhash.close_pairs(values)
+    pairs.collect()
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_chains_stars_and_repeated_edges(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(100, 101), (5, 5), (300, 299)]
     got = {r.node: r.root for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
