@@ -40,6 +40,9 @@ RECORD_REGEX = rf"((?:{QUOTED_PART})?+{PLAIN_PART}(?:,(?:{QUOTED_PART})?+{PLAIN_
 FIELD_REGEX = rf",((?:{QUOTED_PART})?+[^,]*+)"
 INTEGER_REGEX = r"^[+-]?[0-9]+\z"
 
+# Whole files that a task holds in memory while it reads a table of them.
+FILES_AT_ONCE = 16
+
 REASON_FIELD_COUNT = "field_count"
 REASON_RELEASE_YEAR = "release_year"
 REASON_HEADER = "header"
@@ -48,6 +51,19 @@ SCAN_COLUMNS = ["file_id", "record_no", *RECORD_COLUMNS]
 QUARANTINE_COLUMNS = ["file_id", "record_no", "reason", "n_fields", "raw_text"]
 
 
+def reading_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings that reads few rows of a Parquet file at once.
+
+    Spark holds 4,096 rows of each column in memory by default, here as many whole files.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.parquet.columnarReaderBatchSize", FILES_AT_ONCE)
+    return session
+
+
 def split_records(text: Column) -> Column:
     """Array of the records of a CSV text, the header first, without their line ends.
 
@@ -111,10 +127,9 @@ def export_records(exports: DataFrame) -> DataFrame:
     split = F.transform(split_records(text), lambda record: F.struct(record.alias("text"), cells_of(record).alias("cells")))
     files = exports.select("file_id", "file_name", "exported_at", split.alias("_records"))
     none = F.array().cast("array<string>")
-    records = files.select(
-        "file_id", "file_name", "exported_at", F.coalesce(F.get("_records", F.lit(0))["cells"], none).alias("header"),
-        F.posexplode_outer("_records").alias("_pos", "_record"),
-    )
+    # The header is taken before the records are rows: taken after, each row would carry the whole file.
+    files = files.withColumn("header", F.coalesce(F.get("_records", F.lit(0))["cells"], none))
+    records = files.select("file_id", "file_name", "exported_at", "header", F.posexplode_outer("_records").alias("_pos", "_record"))
     return records.select(
         "file_id", "file_name", "exported_at", "header",
         F.coalesce(F.col("_pos"), F.lit(0)).cast("long").alias("record_no"),
