@@ -1,68 +1,30 @@
 """Keep-first deduplication and genre counts over the raw catalog as a stream.
 
-The stream arrives in ``row_pos`` order in batches of any size. Per ``show_id`` the state
-store remembers that the key was seen; the first batch that holds a key emits its record
-with the smallest ``row_pos`` and later re-sends are dropped. Every task first reduces its rows
-to one per key and Arrow batch, so a key with a large share of the rows sends few of them to the
-task that holds its state.
+The stream arrives in ``row_pos`` order in batches of any size. Of each batch the first record per
+``show_id`` is kept, unless an earlier batch had that key. The keys seen so far are those in the
+stored output, one folder per batch. A batch that is repeated after a stop replaces its own folder
+and looks at earlier ones only, so nothing is lost or stored twice.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from starcatalog.plans import catalog as cat
-
-SEEN_STATE = "row_pos long"
-
-
-def _first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of each batch, the smallest-``row_pos`` record per key; null is a key like any other."""
-    for batch in batches:
-        first = pa.Table.from_batches([batch]).group_by("show_id").aggregate([("row_pos", "min")])
-        yield batch.filter(pc.is_in(batch["row_pos"], value_set=first["row_pos_min"]))
-
-
-def _keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the smallest-``row_pos`` record of a key the first time the key is seen."""
-    if state.exists:
-        return
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        row = pdf.loc[[pdf["row_pos"].idxmin()]]
-        if best is None or int(row["row_pos"].iloc[0]) < int(best["row_pos"].iloc[0]):
-            best = row
-    if best is not None:
-        state.update((int(best["row_pos"].iloc[0]),))
-        yield best
+from starcatalog.streaming.sinks import BATCH_COL, before_batch, write_batch
 
 
-# The state function needs only pandas; shipping it by value lets Python workers run it
-# without this package installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def first_records(raw_stream: DataFrame) -> DataFrame:
-    """The first record per show_id (exact text, nulls one key) of a raw catalog stream."""
-    raw = cat.raw_records(raw_stream)
-    return raw.mapInArrow(_first_of_each, raw.schema).groupBy("show_id").applyInPandasWithState(
-        _keep_first,
-        outputStructType=raw.schema,
-        stateStructType=SEEN_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+def new_titles(batch: DataFrame, batch_id: int, titles_dir: str) -> DataFrame:
+    """The first record per show_id (exact text, nulls one key) of a batch, without the keys that
+    ``titles_dir`` has from earlier batches."""
+    first = cat.kept_titles(batch)
+    seen = before_batch(batch.sparkSession, titles_dir, batch_id, "show_id string")
+    if seen is None:
+        return first
+    seen = seen.select(F.col("show_id").alias("_seen"))
+    return first.join(seen, F.col("show_id").eqNullSafe(F.col("_seen")), "left_anti")
 
 
 def genre_tokens(first: DataFrame) -> DataFrame:
@@ -71,29 +33,39 @@ def genre_tokens(first: DataFrame) -> DataFrame:
     return cat.genre_mentions(std).select("genero")
 
 
-def genre_counts(first: DataFrame) -> DataFrame:
-    """Running mention count per genre; the state holds one count per genre."""
-    return genre_tokens(first).groupBy("genero").agg(F.count(F.lit(1)).cast("long").alias("n"))
+def start_dedup(raw_stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Add the first records of every batch to a parquet table."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_batch(new_titles(batch, batch_id, out_dir), out_dir, batch_id)
+
+    return _start(raw_stream, add, checkpoint_dir, trigger)
+
+
+def start_genre_counts(
+    raw_stream: DataFrame, out_dir: str, titles_dir: str, checkpoint_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep running genre counts; each batch adds the genres whose count moved, with their new count.
 
+    ``titles_dir`` takes the keys and genre cells of the titles counted so far.
+    """
 
-def start_dedup(raw_stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None):
-    """Append first records to a parquet table through the exactly-once file sink."""
-    return (
-        first_records(raw_stream).writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start(out_dir)
-    )
+    def add(batch: DataFrame, batch_id: int) -> None:
+        titles = new_titles(batch, batch_id, titles_dir).select(cat.ORDER_COL, "show_id", "listed_in")
+        write_batch(titles, titles_dir, batch_id)
+        stored = batch.sparkSession.read.schema(titles.schema).parquet(f"{titles_dir}/{BATCH_COL}={batch_id}")
+        # The other columns take part in cleaning, but not in the genres.
+        whole = stored.select(*(F.col(f.name) if f.name in stored.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in batch.schema))
+        counts = genre_tokens(whole).groupBy("genero").agg(F.count(F.lit(1)).alias("n"))
+        known = before_batch(batch.sparkSession, out_dir, batch_id, "genero string, n long")
+        if known is not None:
+            known = known.groupBy("genero").agg(F.max("n").alias("_known"))
+            counts = counts.join(known, "genero", "left").select("genero", (F.col("n") + F.coalesce("_known", F.lit(0))).alias("n"))
+        write_batch(counts, out_dir, batch_id)
 
+    return _start(raw_stream, add, checkpoint_dir, trigger)
 
-def start_genre_counts(raw_stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None):
-    """Keep running genre counts; each batch appends the genres whose count moved."""
-    from starcatalog.streaming.sinks import append_batches
 
-    return (
-        genre_counts(first_records(raw_stream)).writeStream.outputMode("update")
-        .foreachBatch(append_batches(out_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+def _start(stream: DataFrame, add, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
