@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from starcatalog import jobs
 from starcatalog.operators.reports import mention_counts
 from starcatalog.plans import catalog as cat
+from starcatalog.streaming import titles
+from starcatalog.streaming.sinks import BATCH_COL, write_batch
 from tests.compare import rows_of_spark
 
 CHUNKS = 3
@@ -40,6 +42,17 @@ def test_stream_dedup_resumes(spark, small_dir, scratch_dir):
     assert rows_of_spark(got) == rows_of_spark(jobs.dedup_keep_first(spark, small_dir))
 
 
+def test_repeated_batch_is_stored_once(spark, small_dir, scratch_dir):
+    out = os.path.join(scratch_dir, f"out-{uuid.uuid4().hex}")
+    raw = jobs.catalog_rows(spark, small_dir)
+    half = raw.agg(F.percentile("row_pos", F.lit(0.5))).first()[0]
+    for batch_id, rows in [(0, raw.where(F.col("row_pos") < half)), *[(1, raw.where(F.col("row_pos") >= half))] * 2]:
+        new = titles.new_titles(rows, batch_id, out)
+        assert "Python" not in new._jdf.queryExecution().executedPlan().toString()
+        write_batch(new, out, batch_id)
+    assert rows_of_spark(spark.read.parquet(out).drop(BATCH_COL)) == rows_of_spark(jobs.dedup_keep_first(spark, small_dir))
+
+
 def test_stream_genre_counts_resume(spark, small_dir, scratch_dir):
     got = run_chunked(spark, scratch_dir, small_dir, "catalog_rows", "row_pos", jobs.stream_genre_counts)
     star = cat.build_star_schema(jobs.catalog_rows(spark, small_dir))
