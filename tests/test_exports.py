@@ -9,6 +9,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from starcatalog import jobs
 from starcatalog.plans.catalog import RECORD_COLUMNS
 from starcatalog.sources import exports as exp
 from tests.conftest import data_dir
@@ -118,3 +119,16 @@ def test_quotes_inside_fields_and_years_with_line_breaks(spark):
     assert rows["s3"]["release_year"] is None
     bad = {(r["file_id"], r["record_no"]): (r["reason"], r["raw_text"]) for r in exp.quarantine_records(df).collect()}
     assert bad == {(1, 3): ("release_year", records[2]), (2, 0): ("header", "")}
+
+
+def test_a_record_does_not_carry_its_file(spark, odd_dir):
+    exports = jobs.catalog_exports(spark, odd_dir)
+    for table in (exp.scan_exports(exports), exp.quarantine_records(exports)):
+        carried = re.search(r"Generate posexplode\(_records#\d+\), \[([^\]]*)\]", table._jdf.queryExecution().executedPlan().toString())
+        assert "header" in carried[1] and "_records" not in carried[1]
+
+
+def test_few_files_are_read_at_once(spark, odd_dir):
+    session = jobs.catalog_exports(spark, odd_dir).sparkSession
+    assert int(session.conf.get("spark.sql.parquet.columnarReaderBatchSize")) == exp.FILES_AT_ONCE
+    assert session.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
