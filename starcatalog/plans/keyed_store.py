@@ -33,7 +33,7 @@ def _write(rows: DataFrame, path: str, replaced: str) -> None:
     """Write rows with their bucket, replacing the whole table (``static``) or their buckets."""
     # Rebalancing gives a bucket as many files as its size asks for.
     writer = rows.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", replaced)
-    writer.partitionBy(BUCKET).parquet(path)
+    writer.option("compression", "zstd").partitionBy(BUCKET).parquet(path)
 
 
 def create(titles: DataFrame, path: str) -> None:
