@@ -1,10 +1,10 @@
 """Remove every byte that lies in a long string which occurs earlier in the corpus.
 
 Equal strings must meet in one task to be compared. Each string of the given length holds an
-anchor, a short gram chosen by its content, so equal strings have equal anchors. Around anchors
-that occur more than once, the surrounding bytes are gathered in shards by anchor. Each shard
-sorts the suffixes of its bytes; equal strings then stand side by side, which the common prefixes
-of neighbours show. Texts that occur nowhere else never move.
+anchor, a short gram chosen by its content, so equal strings have equal anchors. Where all bytes
+around two equal anchors are equal, a digest of them says so. Where they differ, one of each kind is
+gathered in shards by anchor. Each shard sorts the suffixes of its bytes; equal strings then stand
+side by side, which the common prefixes of neighbours show.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 from pyspark.sql.types import _parse_datatype_string as parse_type
@@ -32,17 +33,23 @@ MOST_AROUND = 15_000
 
 
 def _anchors(df: DataFrame, length: int) -> DataFrame:
-    """(doc_id, anchor, start, size) for texts (doc_id, text): the bytes of all strings around
-    one anchor."""
-    kind = parse_type("array<struct<anchor: long, start: int, size: int>>")
+    """(doc_id, anchor, start, size, digest) for texts (doc_id, text): the bytes of all strings
+    around one anchor.
+
+    Digests are compared for equal anchors only, so 64 bits are enough to tell the bytes apart.
+    """
+    kind = parse_type("array<struct<anchor: long, start: int, size: int, digest: long>>")
 
     def start():
         def run(texts: pa.Array) -> list[pa.Array]:
             data, offsets = flat_bytes(texts)
             places, counts, hashes = anchors(data, offsets, min(GRAM, length), length)
+            sizes, raw = counts + length - 1, data.tobytes()
+            digests = np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(places.tolist(), (places + sizes).tolist(), strict=True)], np.uint64)
             bounds = np.searchsorted(places, offsets)
             places = places - np.repeat(offsets[:-1], np.diff(bounds))
-            rows = pa.StructArray.from_arrays([pa.array(hashes), pa.array(places, pa.int32()), pa.array(counts + length - 1, pa.int32())], ["anchor", "start", "size"])
+            columns = [pa.array(hashes), pa.array(places, pa.int32()), pa.array(sizes, pa.int32()), pa.array(digests.view(np.int64))]
+            rows = pa.StructArray.from_arrays(columns, ["anchor", "start", "size", "digest"])
             return [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), rows)]
 
         return run
@@ -65,10 +72,15 @@ def repeated_spans(df: DataFrame, text: str = "text", doc_id: str = "doc_id", le
     copies = stored(digests.join(least, ["digest", "hash", "size"]).where("doc_id > first").select("doc_id", "size"), "copied-texts")
     different = source.join(copies, "doc_id", "left_anti")
 
-    found = _anchors(different, length)
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    # One shuffle by anchor tells for each place whether the bytes around it came before, and whether
+    # other bytes stand around the same anchor. Only the first place of each kind is compared further.
+    place, anchor = F.struct("doc_id", "start"), Window.partitionBy("anchor")
+    found = _anchors(different, length).withColumn("first", F.min(place).over(Window.partitionBy("anchor", "digest")))
+    found = found.withColumn("several", F.min("digest").over(anchor) != F.max("digest").over(anchor)).withColumn("again", place > F.col("first"))
+    found = stored(found.where("again or several").select("doc_id", F.when(~F.col("again"), F.col("anchor")).alias("anchor"), "start", "size"), "repeated-anchors")
+    again = found.where("anchor is null").select("doc_id", "start", (F.col("start") + F.col("size")).alias("stop"))
     whole = copies.select("doc_id", F.lit(0).alias("start"), F.col("size").alias("stop"))
-    every = repeated_around(different, found.join(repeated, "anchor"), length).unionByName(whole)
+    every = repeated_around(different, found.where("anchor is not null"), length).unionByName(again).unionByName(whole)
     return stored(every.groupBy("doc_id").agg(spans.merged(F.collect_list(F.struct("start", "stop"))).alias("spans")), "repeated-spans")
 
 

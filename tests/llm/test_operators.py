@@ -184,6 +184,24 @@ def test_suffix_dedup_removes_exactly_the_repeated_strings(docs, empty, monkeypa
     assert suffix_dedup.repeated_spans(empty).count() == 0
 
 
+def test_suffix_dedup_compares_bytes_only_where_copies_begin_and_end(spark, monkeypatch):
+    rng = random.Random(3)
+    passage, *around = ("".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n)) for n in (20_000, 300, 300, 300, 300))
+    compared = []
+
+    def watched(texts, found, length):
+        compared.append(found.count())
+        return repeated_around(texts, found, length)
+
+    repeated_around = suffix_dedup.repeated_around
+    monkeypatch.setattr(suffix_dedup, "repeated_around", watched)
+    rows = spark.createDataFrame([(0, around[0] + passage + around[1]), (1, around[2] + passage + around[3])], "doc_id long, text string")
+    (got,) = suffix_dedup.repeated_spans(rows).collect()
+    assert got.doc_id == 1 and len(got.spans) == 1
+    assert 298 <= got.spans[0].start <= 300 and 20_300 <= got.spans[0].stop <= 20_302
+    assert compared[0] < 20
+
+
 def test_chunk_dedup_finds_shared_passages_and_leaves_clean_texts(docs, empty):
     got = {r.doc_id: r.spans for r in chunk_dedup.repeated_spans(docs).collect()}
     assert {31, 32, 33, 34, 35, 36} <= set(got) and not set(range(31)) & set(got)
