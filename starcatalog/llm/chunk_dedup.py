@@ -74,8 +74,12 @@ def repeated_spans(df: DataFrame, text: str = "text", doc_id: str = "doc_id", le
     found = chunks(source)
     # One number that orders chunks, so that the least can be kept while hashing.
     place = F.col("doc_id").cast("decimal(20,0)") * F.lit(10**10).cast("decimal(11,0)") + F.col("start")
+    anchor = F.xxhash64("digest").alias("anchor")
+    # Most chunks occur once. A short hash is enough to leave them out before digests are compared.
+    often = found.groupBy(anchor).agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    found = stored(found.join(often, F.xxhash64("digest") == F.col("anchor"), "left_semi"), "frequent-chunks")
     first = found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    repeated = found.join(first, "digest").select("doc_id", "start", "stop", "whole", F.xxhash64("digest").alias("anchor"), (place > F.col("first")).alias("again"))
+    repeated = found.join(first, "digest").select("doc_id", "start", "stop", "whole", anchor, (place > F.col("first")).alias("again"))
     repeated = stored(repeated, "repeated-chunks")
     copies = repeated.where("whole and again").select("doc_id", "start", "stop")
     # The first of equal texts has all their chunks, so the others take no part in what follows.

@@ -209,6 +209,22 @@ def test_chunk_dedup_finds_shared_passages_and_leaves_clean_texts(docs, empty):
     assert chunk_dedup.repeated_spans(empty).count() == 0
 
 
+def test_chunk_dedup_leaves_out_chunks_that_occur_once(spark, monkeypatch):
+    rows = {}
+
+    def watched(df, name):
+        table = stored(df, name)
+        rows[name] = table.count()
+        return table
+
+    stored = chunk_dedup.stored
+    monkeypatch.setattr(chunk_dedup, "stored", watched)
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=5000)) for _ in range(3)] + ["short copy"] * 2
+    chunk_dedup.repeated_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert rows["frequent-chunks"] == 4  # the two copies, each as a chunk and as a whole
+
+
 def test_chunk_dedup_measures_passages_past_their_outer_chunks(spark):
     rng = random.Random(8)
 
