@@ -4,6 +4,7 @@ Spark reads a large text file in ranges of bytes, each in a task of its own. A r
 a quoted cell, where a line break does not end a record. What a line does to that is a function: it
 says whether a quote is open after the line, for either case before it. Composing the functions along
 the lines of a range, and then along the ranges, tells for every line whether it starts a record.
+Ranges of many lines are divided, so that what a task reads doesn't grow with the file.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from starcatalog.sources.exports import BOM, cells_of
 from starcatalog.workspace import stored
 
+# Lines that are put in order in one piece, at most.
+RANGE_LINES = 1 << 16
 # A line that ends outside quotes, if it starts there. A quote opens a cell only at its start.
 _CELL = r'(?:"[^"]*+")*+(?!")[^,]*+'
 CLOSED_LINE = rf"^{_CELL}(?:,{_CELL})*+\z"
@@ -50,7 +53,9 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     ``whole`` is true for a line that is a record by itself.
     """
     text = spark.read.option("lineSep", "\n").text(path)
-    lines = text.select(F.col("_metadata.file_block_start").alias("range"), F.monotonically_increasing_id().alias("line"), F.col("value").alias("text"))
+    lines = text.select(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"), F.col("value").alias("text"))
+    part = F.struct("block", F.expr(f"line div {RANGE_LINES}").alias("part"))
+    lines = lines.select(part.alias("range"), "line", "text")
     closed, opened = ~F.col("text").rlike(CLOSED_LINE), ~F.concat(F.lit('"'), "text").rlike(CLOSED_LINE)
     quoted = F.col("text").contains('"')
     lines = lines.withColumns({"from_closed": quoted & closed, "from_open": ~quoted | opened})

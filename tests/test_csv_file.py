@@ -43,6 +43,16 @@ def test_ranges_do_not_matter(spark, tmp_path, seed, size):
     assert got == rows_of_spark(exp.export_records(whole).select(COLUMNS))
 
 
+def test_long_ranges_are_divided(spark, tmp_path, monkeypatch):
+    content = made_up_csv(5)
+    path = tmp_path / "made-up.csv"
+    path.write_bytes(content.encode())
+    whole = spark.createDataFrame([(0, "f", None, content)], "file_id long, file_name string, exported_at timestamp, content string")
+    monkeypatch.setattr(csv_file, "RANGE_LINES", 16)
+    assert csv_file.numbered_lines(spark, str(path)).groupBy("range").count().agg({"count": "max"}).first()[0] <= 16
+    assert rows_of_spark(csv_file.read_records(spark, str(path)).select(COLUMNS)) == rows_of_spark(exp.export_records(whole).select(COLUMNS))
+
+
 def test_load_into_raw_layer(spark, tmp_path):
     path = tmp_path / "catalog.csv"
     good = 's1,Movie,"A ""big""\nfilm, really",,NA,Alvaria,"May 1, 2020",2020,16+,90 min,Drama,x'
