@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
 
 from .rolling import cut_points
 from .texts import TextFunction, flat_bytes, lists, map_texts
-from .tokens import WORDS, WordTable, load_tokenizer, word_table
+from .tokens import WORDS, WordTable, load_tokenizer, split_words, word_table
 
 CHUNK_MEAN, CHUNK_LEAST, CHUNK_MOST = 2048, 512, 65_536
 # Chunks that a worker remembers; some 5 kB each.
@@ -70,14 +70,13 @@ class ChunkEncoder:
         if len(self.chunks) > CHUNKS_KEPT:
             self.chunks = {}
         new = [p for p in dict.fromkeys(pieces) if p not in self.chunks]
-        split = [WORDS.findall(p.decode()) for p in new]
-        rows = self.words.rows([w for ws in split for w in ws])
-        at = 0
-        for piece, ws in zip(new, split, strict=True):
-            own = rows[at : at + len(ws)]
-            at += len(ws)
-            sizes = self.words.lengths[own]
-            self.chunks[piece] = (self.words.gather(own), int(sizes[0]), int(sizes[-1]), ws[0], ws[-1])
+        distinct, words, _, n_words = split_words(pa.array(new, pa.string()))
+        rows = self.words.rows(distinct)[words]
+        ends = np.cumsum(n_words).tolist()
+        for piece, start, end in zip(new, [0, *ends], ends):
+            own = rows[start:end]
+            sizes = self.words.lengths[own[[0, -1]]].tolist()
+            self.chunks[piece] = (self.words.gather(own), *sizes, distinct[words[start]], distinct[words[end - 1]])
 
     def _joined(self, pieces: list[bytes]) -> np.ndarray:
         """Ids of a text from those of its chunks, with the words around each cut encoded again."""

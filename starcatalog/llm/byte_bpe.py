@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField
 
 from .texts import TextFunction, lists, map_texts, runs
-from .tokens import WordTable
+from .tokens import WordTable, end_to_end
 
 # Classes of characters. Some letters have their own, for the endings 's 't 'm 'd 're 've 'll.
 END, BLANK, ONE_SPACE, NUMBER, SIGN, QUOTE, LETTER, STMD, RV, L, E = range(11)
@@ -177,8 +177,9 @@ class PieceTable(WordTable):
         self.merge = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         super().__init__(None, max_pieces)
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        return [self.merge(word) for word in words]
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, lengths = end_to_end([self.merge(word) for word in words])
+        return ids, np.cumsum(lengths) - lengths, lengths
 
 
 @functools.lru_cache(maxsize=1)

@@ -2,7 +2,7 @@
 
 Byte-pair tokenizers split text at white space before they merge, so a word together with the
 white space in front of it encodes alike in any text. ``WordTable`` keeps the ids of the words
-it has seen; the tokenizer library only sees new ones.
+it has seen. New ones are encoded many at a time, because a call costs more than a word.
 """
 
 from __future__ import annotations
@@ -12,21 +12,31 @@ import json
 import os
 import re
 import unicodedata
+from collections import defaultdict
+from itertools import count, islice
 
 import numpy as np
+import pyarrow as pa
 import regex
 import tiktoken
 from tokenizers import Tokenizer
 
+from .texts import flat_bytes
+
 # The Unicode white space that tokenizers split at. Python's \s also has U+001C to U+001F.
 SPACE = "\t-\r \x85\xa0  -     　"
 WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+IS_SPACE = np.array([re.match(f"[{SPACE}]", chr(c)) is not None for c in range(0x3002)])  # the last stands for all above
 
-# Words of these characters are normalized and split alike by every Unicode version.
-PLAIN = re.compile("[\t-\r -~\xa1-\u012f\u0131-\u024f]+")
+# Words of these characters are normalized and split alike by every Unicode version. Those with "<"
+# are left out, because they may hold special tokens.
+PLAIN = re.compile("[\t-\r -;=-~\xa1-\u012f\u0131-\u024f]")
+IS_PLAIN = np.array([PLAIN.match(chr(c)) is not None for c in range(0x251)])  # the last stands for all above
 # Where byte-level tokenizers split text if their file gives no pattern.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-WORD_END = b"\xff"  # no byte of UTF-8
+# Signs that no plain word has. One ends a piece, as the end-of-word suffix does; the other, which is
+# white space, stands between words.
+WORD_END, BETWEEN = "\0", "\x85"
 
 _loaded: dict[str, WordTable] = {}
 
@@ -61,6 +71,26 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all texts, as WORDS finds them, without a Python string for each.
+
+    Returns the distinct words, the place among them of each word in turn, the code points of each
+    word, and the number of words of each text.
+    """
+    data, offsets = flat_bytes(texts)
+    codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    places = np.flatnonzero((data & 0xC0) != 0x80)  # the first byte of each character
+    space = IS_SPACE[np.minimum(codes, len(IS_SPACE) - 1)]
+    starting = space.copy()
+    starting[1:] &= ~space[:-1]
+    bounds = np.searchsorted(places, offsets)
+    starting[bounds[:-1][np.diff(bounds) > 0]] = True
+    starts = np.flatnonzero(starting)
+    ends = np.append(places[starts], len(data)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)]).dictionary_encode()
+    return words.dictionary.to_pylist(), np.asarray(words.indices), np.diff(starts, append=len(codes)), np.diff(np.searchsorted(starts, bounds))
+
+
 class PlainWords:
     """The merges of a tokenizer file, for words of common Latin characters.
 
@@ -70,22 +100,24 @@ class PlainWords:
     """
 
     def __init__(self, model: dict, steps: list[str], pattern: str):
-        self.steps, self.pattern = steps, regex.compile(pattern)
-        suffix, known = model["end_of_word_suffix"] or "", byte_characters()
-        self.end = WORD_END if suffix else b""
+        self.steps, self.pattern = steps, regex.compile(f"{BETWEEN}|{pattern}")
+        self.suffix, known = model["end_of_word_suffix"] or "", byte_characters()
+        end = WORD_END.encode()
 
         def raw(token: str) -> bytes:
-            marked = bool(suffix) and token.endswith(suffix)
-            return bytes(known[c] for c in (token.removesuffix(suffix) if marked else token)) + (self.end if marked else b"")
+            marked = bool(self.suffix) and token.endswith(self.suffix)
+            return bytes(known[c] for c in (token.removesuffix(self.suffix) if marked else token)) + (end if marked else b"")
 
         ranks = {bytes([b]): b for b in range(256)}
-        if suffix:
-            ranks |= {bytes([b]) + self.end: 256 + b for b in range(255)}
+        if self.suffix:
+            ranks |= {bytes([b]) + end: 256 + b for b in range(256)}
         for pair in model["merges"]:
             ranks.setdefault(raw("".join(pair if isinstance(pair, list) else pair.split(" "))), len(ranks))
-        ids = {raw(token): i for token, i in model["vocab"].items() if all(c in known for c in token.removesuffix(suffix))}
-        self.ids = {rank: ids.get(token) for token, rank in ranks.items()}
-        self.merge = tiktoken.Encoding("merges", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})._encode_single_piece
+        # Tokens with a byte 0 of their own are left out: no plain word has it, and it ends pieces here.
+        ids = {raw(token): i for token, i in model["vocab"].items() if all(known.get(c) for c in token.removesuffix(self.suffix))}
+        self.ids = np.array([ids.get(token, -1) for token in ranks], np.int32)
+        pieces = f"[^{WORD_END}]+{WORD_END}" if self.suffix else pattern
+        self.merges = tiktoken.Encoding("merges", pat_str=pieces, mergeable_ranks=ranks, special_tokens={BETWEEN: len(ranks)})
 
     @classmethod
     def for_file(cls, source: str) -> PlainWords | None:
@@ -103,15 +135,38 @@ class PlainWords:
         if kinds == ["ByteLevel"] and not steps and split[0]["use_regex"] and not split[0]["add_prefix_space"]:
             return cls(model, steps, BYTE_LEVEL_SPLIT)
         if kinds == ["Split", "ByteLevel"] and split[0]["invert"] and split[0]["behavior"] == "Removed" and not split[1]["use_regex"]:
-            return cls(model, steps, split[0]["pattern"]["Regex"])
+            pattern = split[0]["pattern"]["Regex"]
+            # Words are split together, so no piece may reach into the white space between them.
+            return None if regex.search(pattern, BETWEEN) else cls(model, steps, pattern)
         return None
 
-    def encode(self, word: str) -> list[int]:
-        if "NFC" in self.steps and not word.isascii():
-            word = unicodedata.normalize("NFC", word)
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after the other, and how many each word has."""
+        text = BETWEEN.join(words)
+        if "NFC" in self.steps:
+            text = unicodedata.normalize("NFC", text)
         if "Lowercase" in self.steps:
-            word = word.lower()
-        return [self.ids[rank] for piece in self.pattern.findall(word) for rank in self.merge(piece.encode() + self.end)]
+            text = text.lower()
+        if self.suffix:
+            text = WORD_END.join([*self.pattern.findall(text), ""])
+        found = self.merges.encode_to_numpy(text, allowed_special="all")
+        between = found == len(self.ids)
+        lengths = np.diff(np.flatnonzero(between), prepend=-1, append=len(found)) - 1
+        return self.ids[found[~between]], lengths
+
+
+def plain_words(words: list[str]) -> np.ndarray:
+    """Which words have plain characters only."""
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+    plain = np.ones(len(words), bool)
+    plain[np.searchsorted(ends, np.flatnonzero(~IS_PLAIN[np.minimum(codes, len(IS_PLAIN) - 1)]), side="right")] = False
+    return plain
+
+
+def end_to_end(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words, one after the other, and how many each word has."""
+    return np.fromiter((i for ids in encoded for i in ids), np.int32), np.fromiter(map(len, encoded), np.int64, len(encoded))
 
 
 class WordTable:
@@ -124,7 +179,7 @@ class WordTable:
         self._clear()
 
     def _clear(self) -> None:
-        self.index: dict[str, int] = {}
+        self.index: dict[str, int] = defaultdict(count().__next__)  # a new word gets the next row
         self.ids = np.zeros(0, np.int32)
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
@@ -133,30 +188,34 @@ class WordTable:
         """What the library gives for each text as one piece."""
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of single words: by their merges if they are plain, else by the library."""
-        if self.plain is None:
-            return self.encode_whole(words)
-        encode, plain = self.plain.encode, PLAIN.fullmatch
-        found = [encode(w) if "<" not in w and plain(w) else None for w in words]
-        rest = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(rest, self.encode_whole([words[i] for i in rest]), strict=True):
-            found[i] = ids
-        return found
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of single words, by their merges if they are plain, else by the library.
+
+        With the ids come the place where those of each word start, and their number.
+        """
+        plain = plain_words(words) if self.plain else np.zeros(len(words), bool)
+        order = np.argsort(~plain, kind="stable")
+        ordered = [words[i] for i in order.tolist()]
+        n_plain = int(plain.sum())
+        ids, lengths = end_to_end(self.encode_whole(ordered[n_plain:]))
+        if n_plain:
+            own, sizes = self.plain.encode(ordered[:n_plain])
+            ids, lengths = np.concatenate([own, ids]), np.concatenate([sizes, lengths])
+        place = np.argsort(order)
+        return ids, (np.cumsum(lengths) - lengths)[place], lengths[place]
 
     def rows(self, words: list[str]) -> np.ndarray:
         """The table row of each word; new words are encoded together."""
         if len(self.index) > self.max_words:
             self._clear()
-        new = list(set(words).difference(self.index))
-        if new:
-            encoded = self.encode_words(new)
-            lengths = np.fromiter(map(len, encoded), np.int64, len(new))
-            self.index.update(zip(new, range(len(self.index), len(self.index) + len(new)), strict=True))
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+        known = len(self.index)
+        rows = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        if len(self.index) > known:
+            ids, starts, lengths = self.encode_words(list(islice(self.index, known, None)))
+            self.starts = np.concatenate([self.starts, len(self.ids) + starts])
             self.lengths = np.concatenate([self.lengths, lengths])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for e in encoded for i in e), np.int32)])
-        return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+            self.ids = np.concatenate([self.ids, ids])
+        return rows
 
     def gather(self, rows: np.ndarray) -> np.ndarray:
         """The ids of the words in these rows, one after the other."""

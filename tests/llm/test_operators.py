@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,6 +25,7 @@ from starcatalog.llm import (
     spans,
     suffix_array,
     suffix_dedup,
+    tokens,
     warc,
 )
 from starcatalog.operators import components
@@ -71,6 +73,24 @@ def test_encoding_equals_the_library(docs, empty, name):
     assert bpe.encode(empty, source).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_are_encoded_in_one_call(name, monkeypatch):
+    source = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+    tokenizer = Tokenizer.from_str(source)
+    table = tokens.WordTable(tokens.load_tokenizer(source), 1000, tokens.PlainWords.for_file(source))
+    # Made-up words, some with signs that could be taken for marks between words.
+    odd = ["\0", " a\0b", " a\x01", "\x85", "\x85c", "x\x85", " <|endoftext|>", " <b>", " ’s", "  ", " 中文", " İx"]
+    words = [*(" " + w for w in sentence(random.Random(5), 300).split()), "Start", "\n\n  don't", " 'S", " ''re!!", " 3.14%", *odd]
+    words += [f" x{chr(c)}" for c in range(0x250) if chr(c) not in tokens.SPACE]
+    calls = []
+    merge = tiktoken.Encoding.encode_to_numpy
+    monkeypatch.setattr(tiktoken.Encoding, "encode_to_numpy", lambda *a, **k: calls.append(1) or merge(*a, **k))
+    for _ in range(2):
+        for word, row in zip(words, table.rows(words), strict=True):
+            assert table.gather(np.array([row])).tolist() == tokenizer.encode(word, add_special_tokens=False).ids, repr(word)
+    assert len(calls) == 1
+
+
 def test_prefix_counts(docs, empty):
     source = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
     tokenizer = Tokenizer.from_str(source)
