@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
 from tokenizers import Tokenizer
 
 from .texts import TextFunction, lists, map_texts
-from .tokens import WORDS, load_tokenizer, word_table
+from .tokens import WORDS, load_tokenizer, split_words, word_table
 
 
 def prefix_token_counts(df: DataFrame, tokenizer_json: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -35,12 +35,10 @@ def prefix_token_counts(df: DataFrame, tokenizer_json: str, text: str = "text",
         table = word_table(tokenizer_json)
 
         def count(texts: pa.Array) -> list[pa.Array]:
-            split = [WORDS.findall(t) for t in texts.to_pylist()]
-            words = [w for ws in split for w in ws]
-            n_words = np.fromiter(map(len, split), np.int64, len(split))
-            ends = _running(np.fromiter(map(len, words), np.int64, len(words)), n_words)
-            rows = table.rows(words)
-            tokens = _running(table.lengths[rows], n_words)
+            distinct, words, lengths, n_words = split_words(texts)
+            ends = _running(lengths, n_words)
+            rows = table.rows(distinct)
+            tokens = _running(table.lengths[rows][words], n_words)
             return [lists(ends, n_words, pa.int32()), lists(tokens, n_words, pa.int32())]
 
         return count

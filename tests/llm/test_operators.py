@@ -7,6 +7,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -91,6 +92,21 @@ def test_new_words_are_encoded_in_one_call(name, monkeypatch):
     assert len(calls) == 1
 
 
+def test_repeated_words_are_looked_up_once(monkeypatch):
+    source = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    # Made-up texts with all kinds of white space, also where one text ends and the next begins.
+    texts = [t or "" for t in made_up_texts()] + [f"a{c}{c}b{c}" for c in "\t\n \x1c\x85\xa0\u1680\u2003\u2028\u3000"] + [" a", "a ", " "]
+    split = [tokens.WORDS.findall(t) for t in texts]
+    looked_up, rows = [], tokens.WordTable.rows
+    monkeypatch.setattr(tokens.WordTable, "rows", lambda table, words: looked_up.extend(words) or rows(table, words))
+    monkeypatch.setattr(prefix_counts, "map_texts", lambda df, text, keep, fields, start: start())
+    ends, counts = prefix_counts.prefix_token_counts(None, source)(pa.array(texts))
+    assert sorted(looked_up) == sorted({w for words in split for w in words})
+    assert ends.to_pylist() == [np.cumsum([len(w) for w in words]).tolist() for words in split]
+    library = Tokenizer.from_str(source)
+    assert [n[-1] if n else 0 for n in counts.to_pylist()] == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+
+
 def test_prefix_counts(docs, empty):
     source = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
     tokenizer = Tokenizer.from_str(source)
