@@ -10,6 +10,7 @@ the whole text is encoded.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -59,11 +60,10 @@ class ChunkEncoder:
         data, offsets = flat_bytes(texts)
         cuts = cut_points(data, offsets, CHUNK_MEAN, CHUNK_LEAST, CHUNK_MOST)
         raw = data.tobytes()
-        ends = [*cuts[1:].tolist(), len(raw)]
-        pieces = [raw[a:b] for a, b in zip(cuts.tolist(), ends, strict=True)]
+        bounds = [*cuts.tolist(), len(raw)]  # only the end if all texts are empty
+        pieces = [raw[a:b] for a, b in pairwise(bounds)]
         self._learn(pieces)
-        bounds = np.searchsorted(cuts, offsets)
-        return [self._joined(pieces[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+        return [self._joined(pieces[a:b]) for a, b in pairwise(np.searchsorted(cuts, offsets).tolist())]
 
     def _learn(self, pieces: list[bytes]) -> None:
         """Encode the chunks not met before, with the id counts of their first and last words."""
@@ -72,8 +72,7 @@ class ChunkEncoder:
         new = [p for p in dict.fromkeys(pieces) if p not in self.chunks]
         distinct, words, _, n_words = split_words(pa.array(new, pa.string()))
         rows = self.words.rows(distinct)[words]
-        ends = np.cumsum(n_words).tolist()
-        for piece, start, end in zip(new, [0, *ends], ends):
+        for piece, (start, end) in zip(new, pairwise([0, *np.cumsum(n_words).tolist()]), strict=True):
             own = rows[start:end]
             sizes = self.words.lengths[own[[0, -1]]].tolist()
             self.chunks[piece] = (self.words.gather(own), *sizes, distinct[words[start]], distinct[words[end - 1]])

@@ -74,6 +74,12 @@ def test_encoding_equals_the_library(docs, empty, name):
     assert bpe.encode(empty, source).count() == 0
 
 
+def test_a_batch_of_empty_texts_has_no_ids():
+    source = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    encoder = bpe.ChunkEncoder(tokens.word_table(source))
+    assert [ids.tolist() for ids in encoder.encode(pa.array(["", ""]))] == [[], []]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_new_words_are_encoded_in_one_call(name, monkeypatch):
     source = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
