@@ -86,14 +86,14 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     of several lines are put together in a shuffle. A quote that is never closed runs to the end. A
     lone CR as the very last character counts as a line end.
     """
-    lines = stored(numbered_lines(spark, path), "csv-numbered-lines")
+    lines = numbered_lines(spark, path)
     in_order = F.array_sort(F.collect_list(F.struct("range", "line", "text")))
     joined = lines.where("NOT whole").groupBy("record_no").agg(F.array_join(in_order["text"], "\n").alias("text"))
     records = lines.where("whole").select("record_no", "text").unionByName(joined)
     text = F.regexp_replace("text", r"\r\z", "")
     records = records.select("record_no", F.when(F.col("record_no") == 0, F.regexp_replace(text, "^" + BOM, "")).otherwise(text).alias("raw_text"))
-    head = records.where("record_no = 0").select(cells_of(F.col("raw_text"))).first()
+    # Splitting costs the most here, so what reads the records several times finds them split.
+    split = stored(records.withColumn("cells", cells_of(F.col("raw_text"))), "csv-records")
+    head = split.where("record_no = 0").select("cells").first()
     header = F.array(*map(F.lit, head[0] if head else [])).cast("array<string>")
-    # The cells come out of an explode, so that filters on them can't split the records again.
-    split = records.select("record_no", "raw_text", F.explode(F.array(cells_of(F.col("raw_text")))).alias("cells"))
     return split.select(F.lit(0).cast("long").alias("file_id"), header.alias("header"), "record_no", "raw_text", "cells", F.size("cells").cast("long").alias("n_fields"))

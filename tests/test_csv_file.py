@@ -53,6 +53,14 @@ def test_long_ranges_are_divided(spark, tmp_path, monkeypatch):
     assert rows_of_spark(csv_file.read_records(spark, str(path)).select(COLUMNS)) == rows_of_spark(exp.export_records(whole).select(COLUMNS))
 
 
+def test_records_are_split_once(spark, tmp_path):
+    path = tmp_path / "made-up.csv"
+    path.write_bytes(made_up_csv(6).encode())
+    records = csv_file.read_records(spark, str(path))
+    for table in (exp.scan_records(records), exp.unbound_records(records)):
+        assert exp.FIELD_REGEX not in table._jdf.queryExecution().executedPlan().toString()
+
+
 def test_load_into_raw_layer(spark, tmp_path):
     path = tmp_path / "catalog.csv"
     good = 's1,Movie,"A ""big""\nfilm, really",,NA,Alvaria,"May 1, 2020",2020,16+,90 min,Drama,x'
