load_manifest: equal date texts are parsed once

Symptom: Counting the rows of dim_tempo cost 7 s of CPU on 640,000 titles, as much as the actors, which made it one of the two dearest stages.
Evidence: The filter on missing dates was moved down to the titles, so every title's date text was parsed before the few thousand different dates were grouped.
Fix: dim_tempo groups the date texts first and parses each different text; texts without a date are left out by a count after the grouping.
Effect: at 1 GB of input CPU 871 -> 462 s, shuffle 0.13 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 3258 -> 1722 s, shuffle 0.75 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 4.70 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 820 -> 593 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 15 -> 28 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -153,9 +153,13 @@ def fact_titles(clean: DataFrame, dim_tipo: DataFrame) -> DataFrame:
 
 
 def dim_date(clean: DataFrame) -> DataFrame:
-    """dim_tempo: distinct parsed dates, ascending, with year, month and month name."""
-    dates = clean.select(F.col("date_added_clean").alias("data")).where(F.col("data").isNotNull()).distinct()
-    dates = dates.select(
+    """dim_tempo: distinct parsed dates, ascending, with year, month and month name.
+
+    Many titles share a date text, so each distinct text is parsed, not the text of each title. The
+    count leaves out texts without a date; a plain filter would be moved to the titles, and parse them.
+    """
+    parsed = clean.select("date_added").distinct().select(parse_long_date("date_added").alias("data"))
+    dates = parsed.groupBy("data").agg(F.count("data").alias("n")).where("n > 0").select(
         "data",
         year_of("data").alias("ano_adicao"),
         month_of("data").alias("mes_adicao"),

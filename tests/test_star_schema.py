@@ -47,6 +47,18 @@ def test_titles_are_not_shuffled_by_type_or_genre(spark):
         assert not any(f"hashpartitioning({name}#" in plan for name in ("type", "genero", "pais"))
 
 
+def test_equal_date_texts_are_parsed_once(spark):
+    # Made-up dates for this test: two texts of one day, a day that does not exist, no date at all.
+    texts = ["May 1, 2020", "may 01, 2020", "February 30, 2020", None, "May 1, 2020", "April 2, 2019"]
+    rows = [(i, str(i), "Movie", "T", None, None, None, text, 2000, None, None, "Drama", None) for i, text in enumerate(texts)]
+    dates = cat.dim_date(cat.clean_titles(catalog(spark, rows), "2025-01-01"))
+    assert rows_of_spark(dates) == [(1, "2019-04-02", 2019, 4, "April"), (2, "2020-05-01", 2020, 5, "May")]
+    for table in (dates, dates.select("data"), dates.groupBy().count()):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        before_grouping = plan[plan.rindex("Aggregate [date_added"):].partition("+- ")[2]
+        assert "date_added" in before_grouping and "January" not in before_grouping  # parsing looks for the month names
+
+
 def test_clean_country_tokens(spark):
     got = [r["pais"] for r in cat.clean_country_mentions(cat.clean_titles(small_catalog(spark))).orderBy("row_pos", "pos").collect()]
     assert got == ["Alvaria", "Belland", "Alvaria"]
