@@ -107,11 +107,11 @@ class StarStore:
     def members(self) -> DataFrame:
         """(dimensao, id, nome, n): every type, genre, country and actor with its number of rows in
         the fact or bridge, zero for members that no title names any more."""
-        used = [("dim_tipo", "id_tipo", "type", "fato_titulos"), *((dim, key, value, name) for name, (dim, key, value, _) in LISTS.items())]
-
-        def counted(dim: str, key: str, value: str, table: str) -> DataFrame:
-            n = self.table(table).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-            named = self.dimension(dim).join(n, key, "left")
-            return named.select(F.lit(dim).alias("dimensao"), F.col(key).alias("id"), F.col(value).alias("nome"), F.coalesce("n", F.lit(0)).alias("n"))
-
-        return reduce(DataFrame.unionByName, (counted(*u) for u in used))
+        named = {"dim_tipo": ("id_tipo", "type"), **{dim: (key, value) for dim, key, value, _ in LISTS.values()}}
+        members = (self.dimension(dim).select(F.lit(dim).alias("dimensao"), F.col(key).alias("id"), F.col(value).alias("nome")) for dim, (key, value) in named.items())
+        # The keys of all dimensions are counted together, so the titles are read once.
+        titles = keyed_store.read(self.spark, self.titles_dir).where("NOT deleted")
+        keys = titles.select(F.array("id_tipo").alias("dim_tipo"), *(F.col(name).alias(LISTS[name][0]) for name in LISTS))
+        used = keys.unpivot([], list(named), "dimensao", "ids").select("dimensao", F.explode("ids").alias("id"))
+        n = used.groupBy("dimensao", "id").agg(F.count(F.lit(1)).alias("n"))
+        return reduce(DataFrame.unionByName, members).join(n, ["dimensao", "id"], "left").select("dimensao", "id", "nome", F.coalesce("n", F.lit(0)).alias("n"))

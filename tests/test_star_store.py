@@ -67,3 +67,14 @@ def test_new_members_follow_the_order_of_changes(spark, tmp_path):
     store.apply(changes, AS_OF)
     genres = {r.nome: (r.id, r.n) for r in store.members().where("dimensao = 'dim_genero'").collect()}
     assert genres == {"Drama": (1, 1), "Comedy": (2, 0), "Early": (3, 1), "Second": (4, 1), "Late": (5, 1), "Later": (6, 1)}
+
+
+def test_members_are_counted_in_one_read_of_the_titles(spark, tmp_path):
+    # Made-up titles for this test: one without a type, a key and actors, one that names a genre twice.
+    record = "row_pos long, show_id string, type string, title string, director string, cast string, country string, date_added string, release_year long, rating string, duration string, listed_in string, description string"
+    rows = [(1, None, None, "T", None, None, "Alvaria", None, 2000, None, None, "Drama", None), (2, "b", "Movie", "T", None, "Bo", None, None, 2000, None, None, "Comedy, Comedy", None)]
+    store = StarStore(spark, str(tmp_path))
+    store.load(spark.createDataFrame(rows, record), AS_OF)
+    members = store.members()
+    assert members._jdf.queryExecution().executedPlan().toString().count("FileScan") == 5  # four dimensions and the titles
+    assert rows_of_spark(members) == [("dim_elenco", 1, "Bo", 1), ("dim_genero", 1, "Drama", 1), ("dim_genero", 2, "Comedy", 2), ("dim_pais", 1, "Alvaria", 1), ("dim_tipo", 1, "Movie", 1)]
